@@ -26,7 +26,6 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 COMMIT_SCHEMA = "version INT, committed_at TIMESTAMP_NTZ, row_count BIGINT, schema_json STRING"
 
@@ -55,11 +54,18 @@ class TableStore:
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _path_exists(self, path: str) -> bool:
+        """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+
     def _commits(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self._table(name)}/commits")
-        except AnalysisException:
+        path = f"{self._table(name)}/commits"
+        if not self._path_exists(path):
             return None
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
     def last_commit(self, name: str):
         """The newest commit row of ``name`` (or None when never written)."""
