@@ -54,7 +54,10 @@ def _apply(
     files = pending.select("file_name", "arrived_at").distinct()
     if files.limit(1).count() == 0:
         return committed
-    parsed = parse(pending)
+    # The parsed deltas feed the merge, the registry and the rejects: cut
+    # their lineage once (written to the session's checkpoint folder)
+    # instead of re-parsing the landed lines for every consumer.
+    parsed = parse(pending).checkpoint()
     version, rows, schema = store.stage(target, build(store.read(target), parsed))
     tagged = files.select("file_name", "arrived_at", F.lit(version).alias("target_version"))
     registry = tagged if applied is None else applied.unionByName(tagged)
