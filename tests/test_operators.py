@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -116,3 +117,16 @@ def test_no_python_in_the_plans(spark, sf001):
     for job in (warehouse.fact_sales, warehouse.sales_flat, warehouse.dq_sales_consistency):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 16])
+def test_validity_ranges_with_a_hot_key_across_partitions(spark, partitions):
+    # One key holds most versions, so it spans several range partitions.
+    rows = [("HOT", i, dt.datetime(2000, 1, 1) + dt.timedelta(days=i // 2)) for i in range(400)]
+    rows += [(f"k{i % 9}", 1000 + i, dt.datetime(2001, 1, 1 + i % 20)) for i in range(60)]
+    rows += [(None, 2000 + i, None if i % 3 == 0 else dt.datetime(2002, 1, 1 + i)) for i in range(9)]
+    df = spark.createDataFrame(rows, "key STRING, id INT, start TIMESTAMP_NTZ")
+    got = validity_ranges(df, F.col("key"), "start", ["id"], "end", num_partitions=partitions)
+    w = Window.partitionBy("key").orderBy(F.col("start").asc_nulls_first(), F.col("id").asc_nulls_first())
+    want = df.withColumn("end", F.date_sub(F.lead("start").over(w).cast("date"), 1))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
