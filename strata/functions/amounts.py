@@ -35,7 +35,7 @@ def repair_price(
 ) -> Column:
     """Repair a missing or non-positive unit price.
 
-    ``rule="as_written"`` reproduces the source warehouse: a NULL or
+    ``rule="as_written"`` is the standard cleaning rule: a NULL or
     non-positive price becomes the *price* divided by the quantity,
     truncated toward zero (NULL when quantity is 0 or NULL), which leaves
     most bad prices bad.  ``rule="derive"`` derives the price from the raw

@@ -3,7 +3,7 @@
 All of them are plain ``pyspark.sql.functions`` compositions, so they stay
 inside whole-stage code generation.  "Space" always means the ASCII space
 character: Spark's ``trim``/``rtrim`` remove exactly that and nothing else,
-which is also what the source system's cleaning rules mean by trimming.
+which is what the warehouse's cleaning rules mean by trimming.
 """
 
 from __future__ import annotations
