@@ -34,9 +34,10 @@ def shared_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run, under the session's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (the cluster's shared
-    storage); it is an error to run a storing job without it.
+    storage) or, where that is unset, from the checkpoint folder given to the
+    Spark context; it is an error to run a storing job with neither.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: storing jobs need a shared folder for their tables"
@@ -44,6 +45,18 @@ def shared_root(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/strata/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and return the written table.
+
+    Later steps read the files instead of recomputing the plan, on whichever
+    executor they run, so the lineage ends here and rows keep the values
+    (such as partition numbers) that they were written with.
+    """
+    path = shared_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Atomically replaced tables under one root folder."""
 
