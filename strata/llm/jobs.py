@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from strata.llm.byte_bpe import encode_and_decode, read_tokenizer
 from strata.llm.length_buckets import pack_by_length
+from strata.llm.license_scan import scan_licenses
+from strata.llm.line_dedup import drop_shared_lines
+from strata.llm.quality_cascade import STATISTICS, judge_texts
 from strata.llm.sharding import shard_rows
 from strata.llm.token_cache import count_tokens
 from strata.sources.storage import shared_root
@@ -76,3 +79,19 @@ def encode_documents(
     """Encode and decode every document with the multilingual byte-level vocabulary."""
     ranks = read_tokenizer("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
     return encode_and_decode(read_documents(spark, source_dir), "text", ranks).drop("text")
+
+
+def judge_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality statistics of every document and whether it is fit for training."""
+    judged = judge_texts(read_documents(spark, source_dir), "text")
+    return judged.select("doc_id", *STATISTICS, "base_failed", "kept")
+
+
+def scan_document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return scan_licenses(read_documents(spark, source_dir), "text").drop("text")
+
+
+def drop_shared_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document holds."""
+    return drop_shared_lines(read_documents(spark, source_dir), "doc_id", "text")
