@@ -15,6 +15,7 @@ from strata.llm.license_scan import scan_licenses
 from strata.llm.line_dedup import drop_shared_lines
 from strata.llm.quality_cascade import STATISTICS, judge_texts
 from strata.llm.sharding import shard_rows
+from strata.llm.simhash_golay import group_near_duplicates
 from strata.llm.token_cache import count_tokens
 from strata.sources.storage import shared_root
 
@@ -95,3 +96,8 @@ def scan_document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 def drop_shared_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents without the passages that an earlier document holds."""
     return drop_shared_lines(read_documents(spark, source_dir), "doc_id", "text")
+
+
+def group_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return group_near_duplicates(read_documents(spark, source_dir), "doc_id", "text")
