@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.byte_bpe import encode_and_decode, read_tokenizer
+from strata.llm.cover_tree import link_close_vectors
 from strata.llm.length_buckets import pack_by_length
 from strata.llm.license_scan import scan_licenses
 from strata.llm.line_dedup import drop_shared_lines
@@ -101,3 +102,9 @@ def drop_shared_document_lines(spark: SparkSession, source_dir: str) -> DataFram
 def group_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return group_near_duplicates(read_documents(spark, source_dir), "doc_id", "text")
+
+
+def link_similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate group of every embedding, whatever its label."""
+    embeddings = spark.read.parquet(f"{source_dir.rstrip('/')}/embeddings.parquet")
+    return link_close_vectors(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
