@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.byte_bpe import encode_and_decode, read_tokenizer
+from strata.llm.context_mixing import score_texts
 from strata.llm.cover_tree import link_close_vectors
 from strata.llm.length_buckets import pack_by_length
 from strata.llm.license_scan import scan_licenses
@@ -108,3 +109,14 @@ def link_similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate group of every embedding, whatever its label."""
     embeddings = spark.read.parquet(f"{source_dir.rstrip('/')}/embeddings.parquet")
     return link_close_vectors(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
+
+
+def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of every document by models learned from six sevenths of them.
+
+    Documents whose id has a CRC-32 with remainder 2 by 7 are held out.
+    """
+    documents = read_documents(spark, source_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = score_texts(documents.withColumn("held_out", held_out), "text", ~held_out)
+    return scored.drop("text")
