@@ -15,13 +15,15 @@ def int_to_date(c: Column | str, on_invalid: str = "error") -> Column:
 
     NULL when the value is NULL, not positive or not exactly eight digits.
     An eight-digit value that is no calendar date (``20230231``) fails the
-    query under ``on_invalid="error"`` (ANSI parsing raises), or becomes NULL
+    query under ``on_invalid="error"`` (in any SQL mode), or becomes NULL
     under ``on_invalid="null"``.
     """
     col = _col(c)
     text = col.cast("string")
     if on_invalid == "error":
-        parsed = F.to_date(text, "yyyyMMdd")
+        lenient = F.try_to_date(text, "yyyyMMdd")
+        wrong = F.raise_error(F.concat(F.lit("not a calendar date: "), text)).cast("date")
+        parsed = F.when(lenient.isNull(), wrong).otherwise(lenient)
     elif on_invalid == "null":
         parsed = F.try_to_date(text, "yyyyMMdd")
     else:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,7 +123,7 @@ def load_bronze(
 
     Good lines are written while the rejected ones are counted (one pass);
     the rejects are stored under ``bronze/<table>__rejects`` in a second
-    pass only when there are any.  A table with more than ``max_rejects``
+    pass only when there are any now or were any before.  A table with more than ``max_rejects``
     rejects is not committed: it is logged as failed and the load raises.
     """
     spark = wh.spark
@@ -130,14 +131,19 @@ def load_bronze(
     for name in RAW_TABLES:
         t0 = time.monotonic()
         schema = schema_of(name)
-        parsed = read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema)
+        try:
+            parsed = read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema)
+        except AnalysisException as exc:
+            log.append(("bronze", name, "failed", 0, 0, time.monotonic() - t0))
+            wh.append_log(log)
+            raise LoadError(f"bronze {name}: {exc}", log) from exc
         obs = Observation(f"bronze_{name}_{time.time_ns()}")
         counted = parsed.observe(obs, F.count_if(reject_reason(schema).isNotNull()).alias("bad"))
         good, _ = split_rejects(counted, schema)
         version, rows, schema_json = wh.store.stage(f"bronze/{name}", good)
         rejected = int(obs.get["bad"])
         status = "ok" if rejected <= max_rejects else "failed"
-        if rejected:
+        if rejected or wh.store.exists(f"bronze/{name}__rejects"):
             _, bad = split_rejects(parsed, schema)
             wh.store.replace(f"bronze/{name}__rejects", bad)
         if status == "ok":
@@ -175,6 +181,8 @@ def load_silver(wh: StoredWarehouse) -> DataFrame:
         wh.publish("silver", name, wh.store.read(f"silver/{name}"))
         log.append(("silver", name, "ok", rows, 0, time.monotonic() - t0))
     wh.append_log(log)
+    if wh.spark.catalog.tableExists(wh.view_name("gold", "fact_sales")):
+        publish_views(wh)
     return _log_frame(wh.spark, log)
 
 
@@ -190,17 +198,23 @@ def gold_objects(wh: StoredWarehouse) -> dict[str, DataFrame]:
     }
 
 
+def publish_views(wh: StoredWarehouse) -> None:
+    """Point the three gold views at the current silver tables."""
+    for name, df in gold_objects(wh).items():
+        wh.publish("gold", name, df)
+
+
 def publish_gold(wh: StoredWarehouse) -> DataFrame:
     """Publish the dimensions and the fact as views over the current silver tables.
 
-    The views hold query plans, not data: every read recomputes them from
-    the silver version current when they were published, and every silver
-    load republishes them.  Reports the rows each view returns.
+    Once they are published, every silver load points the views at its new
+    tables, so the next read shows them.  Reports the rows each view returns.
     """
-    rows = []
-    for name, df in gold_objects(wh).items():
-        wh.publish("gold", name, df)
-        rows.append((name, wh.spark.table(wh.view_name("gold", name)).count()))
+    publish_views(wh)
+    rows = [
+        (name, wh.spark.table(wh.view_name("gold", name)).count())
+        for name in ("dim_customers", "dim_products", "fact_sales")
+    ]
     return wh.spark.createDataFrame(rows, "object_name STRING, row_count BIGINT")
 
 
@@ -295,8 +309,8 @@ def store_gold(wh: StoredWarehouse) -> DataFrame:
     products = wh.store.read("gold/dim_products")
     fact = gold.fact_sales(model.silver_sales, products, customers)
     fact = fact.withColumn("order_month", order_month())
-    # One shuffle on the partition column so each task writes few files.
-    fact = fact.repartition("order_month")
+    # Gathers a month's rows into few files; adaptive execution splits a large month.
+    fact = fact.hint("rebalance", "order_month")
     wh.store.replace("gold/fact_sales", fact, partition_by=["order_month"])
     stored = wh.store.read("gold/fact_sales")
     wh.publish("gold", "fact_sales", stored)

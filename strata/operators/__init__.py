@@ -2,7 +2,6 @@
 
 from strata.operators.checks import distinct_values, duplicate_keys, violations
 from strata.operators.joins import (
-    broadcast_if_small,
     find_orphans,
     lookup,
     resolve_keys,
@@ -13,7 +12,6 @@ from strata.operators.windows import latest_per_key, validity_ranges
 
 __all__ = [
     "add_surrogate_key",
-    "broadcast_if_small",
     "current_versions",
     "distinct_values",
     "drop_null_keys",

@@ -9,20 +9,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import match_key
 
-# A lookup is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has been counted to be small.
-
-    The count stops early: it looks at no more than ``max_rows + 1`` rows.
-    Larger tables are left to the planner, which shuffles both sides (or
-    broadcasts at run time, when adaptive execution measures them small).
-    """
-    size = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if size <= max_rows else df
-
 
 def _key(df: DataFrame, c: str, text: bool) -> Column:
     return match_key(df[c]) if text else df[c]

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.sources.storage import write_once
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -40,22 +42,22 @@ def add_surrogate_key(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_exprs = sort_order(order)
-    ranged = df.repartitionByRange(n, *sort_exprs)
-
-    counts = (
-        ranged.select(F.spark_partition_id().alias("_sk_part"))
-        .groupBy("_sk_part")
-        .agg(F.count(F.lit(1)).alias("_sk_rows"))
+    rid = F.monotonically_increasing_id()
+    sorted_rows = df.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
+    # Written once: counts taken from a second run of the plan could see other range bounds.
+    numbered = write_once(
+        sorted_rows.withColumn("_sk_rid", rid).withColumn(
+            "_sk_part", F.shiftright("_sk_rid", _POS_BITS).cast("int")
+        ),
+        "surrogate_keys",
     )
+    counts = numbered.groupBy("_sk_part").agg(F.count(F.lit(1)).alias("_sk_rows"))
     # One row per partition: a single-partition window over it is cheap.
     before = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_sk_part", F.coalesce(F.sum("_sk_rows").over(before), F.lit(0)).alias("_sk_offset")
     )
 
-    rid = F.monotonically_increasing_id()
-    numbered = ranged.sortWithinPartitions(*sort_exprs).withColumn("_sk_rid", rid)
-    numbered = numbered.withColumn("_sk_part", F.shiftright("_sk_rid", _POS_BITS).cast("int"))
     key = (
         F.col("_sk_offset") + F.col("_sk_rid").bitwiseAND((1 << _POS_BITS) - 1) + F.lit(1)
     ).cast("long")

@@ -31,7 +31,6 @@ def validity_ranges(
     start: str,
     tie_break: Sequence[str],
     end_name: str,
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Derive each version's inclusive end date from the next version's start.
 
@@ -40,49 +39,28 @@ def validity_ranges(
     date minus one day and NULL for the newest version, so a tied start
     ends one day before it begins.
 
-    A ``lead`` window partitioned by the key would put every version of a
-    key into one task.  Instead the rows are range-partitioned on (key,
-    start, tie-break) -- Spark samples the ordering, so one key with a large
-    share of rows spans several balanced partitions -- and numbered inside
-    each partition.  The next row is then found inside the same range
-    partition (a window over one partition's rows), and for the last row of a
-    partition it is the first row of the next non-empty partition, looked up
-    in a table with one row per partition.
+    A ``lead`` window partitioned by the key alone would put every version of
+    a key into one task.  Here the window also splits a key by the year of its
+    start.  The last version of a year takes the first start of the key's next
+    year, which comes from a table with one row per key and year.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [
-        F.col("_vr_key").asc_nulls_first(),
-        F.col(start).asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in tie_break],
-    ]
-    keyed = df.withColumn("_vr_key", key)
-    ranged = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    rid = F.monotonically_increasing_id()
-    numbered = ranged.withColumn("_vr_rid", rid).withColumn(
-        "_vr_part", F.shiftright("_vr_rid", 33)
+    keyed = df.withColumn("_vr_key", key).withColumn("_vr_year", F.year(start))
+    order = [F.col(c).asc_nulls_first() for c in (start, *tie_break)]
+    in_year = Window.partitionBy("_vr_key", "_vr_year").orderBy(*order)
+    next_year = Window.partitionBy("_vr_key").orderBy(F.col("_vr_year").asc_nulls_first())
+    years = (
+        keyed.groupBy("_vr_key", "_vr_year")
+        .agg(F.min(start).alias("_vr_first"))
+        .select(
+            F.col("_vr_key").alias("_vr_k"),
+            F.col("_vr_year").alias("_vr_y"),
+            F.lead("_vr_first").over(next_year).alias("_vr_carry"),
+        )
     )
-    in_part = Window.partitionBy("_vr_part").orderBy("_vr_rid")
-    local = numbered.select(
-        "*",
-        F.lead("_vr_key").over(in_part).alias("_vr_next_key"),
-        F.lead(start).over(in_part).alias("_vr_next_start"),
-        F.lead(F.lit(1)).over(in_part).isNull().alias("_vr_last"),
+    versions = keyed.withColumn("_vr_next", F.lead(start).over(in_year)).withColumn(
+        "_vr_last", F.lead(F.lit(1)).over(in_year).isNull()
     )
-    # First row of every non-empty partition, paired with the previous partition.
-    first_row = F.struct(F.col("_vr_key").alias("k"), F.col(start).alias("s"))
-    firsts = numbered.groupBy("_vr_part").agg(F.min_by(first_row, "_vr_rid").alias("_f"))
-    prev = Window.orderBy("_vr_part")
-    carry = firsts.select(
-        F.lag("_vr_part").over(prev).alias("_vr_part"),
-        F.col("_f.k").alias("_vr_carry_key"),
-        F.col("_f.s").alias("_vr_carry_start"),
-    ).where(F.col("_vr_part").isNotNull())
-    joined = local.join(F.broadcast(carry), "_vr_part", "left")
-    next_key = F.when(F.col("_vr_last"), F.col("_vr_carry_key")).otherwise(F.col("_vr_next_key"))
-    nxt_start = F.when(F.col("_vr_last"), F.col("_vr_carry_start")).otherwise(
-        F.col("_vr_next_start")
-    )
-    same_key = next_key.eqNullSafe(F.col("_vr_key"))
-    end = F.when(same_key, F.date_sub(nxt_start.cast("date"), 1))
-    return joined.select(*df.columns, end.alias(end_name))
+    same = F.col("_vr_key").eqNullSafe(F.col("_vr_k")) & F.col("_vr_year").eqNullSafe(F.col("_vr_y"))
+    following = F.when(F.col("_vr_last"), F.col("_vr_carry")).otherwise(F.col("_vr_next"))
+    end = F.date_sub(following.cast("date"), 1)
+    return versions.join(years, same, "left").select(*df.columns, end.alias(end_name))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import match_key, prefer
-from strata.operators import add_surrogate_key, broadcast_if_small, current_versions, lookup
+from strata.operators import add_surrogate_key, current_versions, lookup
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_id",
@@ -92,7 +92,7 @@ def dim_products_unkeyed(products: DataFrame, categories: DataFrame) -> DataFram
     cats = categories.select(
         F.col("id").alias("_k_id"), "cat", "sub_cat", F.col("maintenance").alias("_maint")
     )
-    j = lookup(current_versions(products, "prd_end_dt"), broadcast_if_small(cats), "cat_id", "_k_id")
+    j = lookup(current_versions(products, "prd_end_dt"), cats, "cat_id", "_k_id")
     return j.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),

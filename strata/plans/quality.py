@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from strata.functions import has_outer_spaces, match_key
 from strata.operators import (
     add_surrogate_key,
-    broadcast_if_small,
     current_versions,
     distinct_values,
     duplicate_keys,
@@ -96,7 +95,7 @@ def dq_open_versions(products: DataFrame) -> DataFrame:
 
 def dq_product_category_orphans(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current products whose category id is missing from the lookup."""
-    ids = broadcast_if_small(categories.select(match_key("id").alias("_id")).distinct())
+    ids = categories.select(match_key("id").alias("_id")).distinct()
     cur = current_versions(products, "prd_end_dt")
     return cur.join(ids, match_key(cur["cat_id"]) == ids["_id"], "left_anti").select(
         "prd_id", "cat_id", "prd_key"

@@ -93,3 +93,17 @@ def test_store_fact_sales_partitions_by_month(spark, sf0001):
     assert _rows(stored.select(*fact.columns)) == _rows(fact)
     plan = stored.where(F.col("order_month") == "2020-01-01")._jdf.queryExecution()
     assert "PartitionFilters: [isnotnull(order_month" in plan.executedPlan().toString()
+
+
+def test_gold_views_show_a_later_silver_load(spark, sf001, scratch):
+    from strata.jobs import loads
+    from strata.sources.tables import read_parquet_table
+
+    wh = loads.StoredWarehouse(spark, scratch, prefix="follow", raw_dir=sf001)
+    loads.load_silver(wh)
+    loads.publish_gold(wh)
+    before = spark.table("follow_gold_fact_sales").count()
+    sales = read_parquet_table(spark, sf001, "crm_sales_details")
+    wh.store.replace("bronze/crm_sales_details", sales.where("sls_quantity = 1"))
+    loads.load_silver(wh)
+    assert 0 < spark.table("follow_gold_fact_sales").count() < before

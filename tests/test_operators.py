@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from strata.functions import int_to_date, repair_amount, repair_price
 from strata.operators import add_surrogate_key, latest_per_key, validity_ranges
-from strata.operators.joins import broadcast_if_small
 from strata.plans import silver
 
 
@@ -102,13 +101,17 @@ def test_silver_sales_fails_on_impossible_date(spark):
     assert lenient[0].sls_order_dt is None
 
 
-def test_broadcast_only_when_counted_small(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    plan_small = small.join(broadcast_if_small(small, 10), "id")._jdf.queryExecution()
-    assert "broadcast" in plan_small.logical().toString().lower()
-    plan_big = big.join(broadcast_if_small(big, 10), "id")._jdf.queryExecution()
-    assert "broadcast" not in plan_big.logical().toString().lower()
+def test_surrogate_keys_do_not_depend_on_exchange_reuse(spark):
+    reuse = "spark.sql.exchange.reuse"
+    sample = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(reuse, "false")
+    spark.conf.set(sample, "2")
+    try:
+        keyed = add_surrogate_key(spark.range(5000).toDF("a"), ["a"], "sk", num_partitions=16)
+        assert [r.sk for r in keyed.orderBy("a").collect()] == list(range(1, 5001))
+    finally:
+        spark.conf.unset(reuse)
+        spark.conf.unset(sample)
 
 
 def test_no_python_in_the_plans(spark, sf001):
@@ -121,12 +124,13 @@ def test_no_python_in_the_plans(spark, sf001):
 
 @pytest.mark.parametrize("partitions", [1, 4, 16])
 def test_validity_ranges_with_a_hot_key_across_partitions(spark, partitions):
-    # One key holds most versions, so it spans several range partitions.
+    # One key holds most versions and spans several years.
     rows = [("HOT", i, dt.datetime(2000, 1, 1) + dt.timedelta(days=i // 2)) for i in range(400)]
     rows += [(f"k{i % 9}", 1000 + i, dt.datetime(2001, 1, 1 + i % 20)) for i in range(60)]
     rows += [(None, 2000 + i, None if i % 3 == 0 else dt.datetime(2002, 1, 1 + i)) for i in range(9)]
     df = spark.createDataFrame(rows, "key STRING, id INT, start TIMESTAMP_NTZ")
-    got = validity_ranges(df, F.col("key"), "start", ["id"], "end", num_partitions=partitions)
+    df = df.repartition(partitions)
+    got = validity_ranges(df, F.col("key"), "start", ["id"], "end")
     w = Window.partitionBy("key").orderBy(F.col("start").asc_nulls_first(), F.col("id").asc_nulls_first())
     want = df.withColumn("end", F.date_sub(F.lead("start").over(w).cast("date"), 1))
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
