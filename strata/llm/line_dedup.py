@@ -91,11 +91,11 @@ def drop_shared_lines(df: DataFrame, order: str, text: str, every: int = 2) -> D
     rows = df.drop("removed_lines").select(
         F.struct("*").alias("row"),
         F.struct(F.col(order).alias("order"), F.xxhash64(text).alias("hash")).alias("key"),
-        F.col(text).alias("content"),
     )
+    content = F.col(f"row.`{text}`")
     chunks = (
-        rows.where(F.col("content").isNotNull())
-        .select("key", F.posexplode(line_chunks(F.col("content"), every)))
+        rows.where(content.isNotNull())
+        .select("key", F.posexplode(line_chunks(content, every)))
         .select("key", F.col("pos").alias("place"), "col.*")
         .where(
             (F.col("words") >= FEWEST_WORDS) & ((F.col("lines") > 1) | (F.col("words") >= LONG_LINE))
@@ -105,7 +105,8 @@ def drop_shared_lines(df: DataFrame, order: str, text: str, every: int = 2) -> D
     often = chunks.groupBy("hash").count().where("count > 1").select("hash")
     # Written, so that a chunk in very many documents can be joined by many tasks.
     often = write_once(often, "shared_hashes")
-    found = write_once(chunks.join(often, "hash", "left_semi"), "shared_chunks")
+    # Sort-merge joins at every size: what they need then grows with the input and no faster.
+    found = write_once(chunks.join(often.hint("merge"), "hash", "left_semi"), "shared_chunks")
     first = (
         found.groupBy("hash", "body")
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "place")).alias("first"))
@@ -132,12 +133,12 @@ def drop_shared_lines(df: DataFrame, order: str, text: str, every: int = 2) -> D
 
     cleaned = F.when(
         F.col("places").isNotNull(),
-        bind(line_chunks(F.col("content"), every), lambda c: rest(c, F.col("places"))),
+        bind(line_chunks(content, every), lambda c: rest(c, F.col("places"))),
     )
-    joined = rows.join(surplus, "key", "left").withColumn("cleaned", cleaned)
+    joined = rows.join(surplus.hint("merge"), "key", "left").withColumn("cleaned", cleaned)
     return joined.select(
         *[
-            F.coalesce(F.col("cleaned.text"), F.col("content")).alias(c)
+            F.coalesce(F.col("cleaned.text"), content).alias(c)
             if c.lower() == text.lower()
             else F.col(f"row.`{c}`")
             for c in df.columns
