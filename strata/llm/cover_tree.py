@@ -17,6 +17,7 @@ work for Spark.  Equal vectors are one point with a count.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -88,6 +89,14 @@ def build_tree(ids: np.ndarray, counts: np.ndarray, points: np.ndarray) -> Tree:
     return Tree(ids[order], counts[order], points, levels)
 
 
+@lru_cache(maxsize=64)
+def stored_tree(ids: bytes, counts: bytes, points: bytes) -> Tree:
+    """The tree of one block; a Python worker keeps the last ones, as blocks meet many others."""
+    numbers = np.frombuffer(ids, dtype=np.int64)
+    vectors = np.frombuffer(points, dtype=np.float64).reshape(len(numbers), -1)
+    return build_tree(numbers, np.frombuffer(counts, dtype=np.int64), unit(vectors))
+
+
 def expand(
     a: np.ndarray, b: np.ndarray, first_a: np.ndarray, first_b: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -264,10 +273,10 @@ def link_close_vectors(
     sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        trees = []
-        for row in frame.sort_values("block").itertuples():
-            points = np.frombuffer(row.points, dtype=np.float64).reshape(len(row.ids), -1)
-            trees.append(build_tree(np.array(row.ids), np.array(row.counts), unit(points)))
+        trees = [
+            stored_tree(row.ids.tobytes(), row.counts.tobytes(), row.points)
+            for row in frame.sort_values("block").itertuples()
+        ]
         one, two = trees[0], trees[-1]
         links, a, b = close_pairs(one, two, threshold)
         ids = one.ids if one is two else np.concatenate([one.ids, two.ids])
