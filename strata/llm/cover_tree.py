@@ -9,15 +9,16 @@ are within the threshold are linked as a whole and counted without looking
 inside.  The remaining pairs of vectors are compared in double precision, so
 the result is exact.
 
-Vectors are dealt into blocks around sampled centres, each block gets its own
-tree, and every pair of blocks that its roots can't rule out is one group of
-work for Spark.  Equal vectors are one point with a count.
+Vectors are dealt into blocks around sampled centres.  Each block is held as a
+few trees, built once and stored, and every pair of blocks that their radii
+can't rule out is one group of work for Spark.  Equal vectors are one point
+with a count.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ SLACK = 1e-7  # more than the rounding error of any distance here
 LEVELS = 5  # radii 1, 1/2, ... below the root
 CENTRES = 1_024  # most sampled centres; they steer how vectors are grouped, not what is found
 PAIRS_AT_ONCE = 4_000_000
+TREES = 4  # trees of a block; larger blocks are sent less often, smaller trees need less memory
 
 
 @dataclass
@@ -89,12 +91,10 @@ def build_tree(ids: np.ndarray, counts: np.ndarray, points: np.ndarray) -> Tree:
     return Tree(ids[order], counts[order], points, levels)
 
 
-@lru_cache(maxsize=64)
-def stored_tree(ids: bytes, counts: bytes, points: bytes) -> Tree:
-    """The tree of one block; a Python worker keeps the last ones, as blocks meet many others."""
-    numbers = np.frombuffer(ids, dtype=np.int64)
-    vectors = np.frombuffer(points, dtype=np.float64).reshape(len(numbers), -1)
-    return build_tree(numbers, np.frombuffer(counts, dtype=np.int64), unit(vectors))
+def stored_tree(row) -> Tree:
+    """The tree in one row of the table of trees."""
+    levels = [Level(start, start[:-1], radius) for start, radius in zip(row.starts, row.radii, strict=True)]
+    return Tree(row.ids, row.counts, np.frombuffer(row.points).reshape(len(row.ids), -1), levels)
 
 
 def expand(
@@ -183,7 +183,7 @@ def close_pairs(one: Tree, two: Tree, threshold: float) -> tuple[np.ndarray, np.
 
 
 def link_close_vectors(
-    df: DataFrame, key: str, vector: str, threshold: float = 0.9, block_rows: int = 2_048
+    df: DataFrame, key: str, vector: str, threshold: float = 0.9, block_rows: int = 8_192
 ) -> DataFrame:
     """Link all vectors with a cosine of at least ``threshold``.
 
@@ -234,31 +234,40 @@ def link_close_vectors(
         block.alias("block"), "first", "n", "vector"
     )
 
-    def root(frame: pd.DataFrame) -> pd.DataFrame:
+    def plant(frame: pd.DataFrame) -> pd.DataFrame:
         points = unit(np.stack(frame["vector"].to_numpy()))
-        middle = unit(points.sum(axis=0, keepdims=True) + 1e-9 * points[:1])
-        radius = float(distance(points @ middle[0]).max())
+        middle = unit(points.sum(axis=0, keepdims=True) + 1e-9 * points[:1])[0]
+        ids, counts = frame["first"].to_numpy(), frame["n"].to_numpy()
+        trees = [
+            build_tree(ids[part], counts[part], points[part])
+            for part in np.array_split(np.arange(len(ids)), min(TREES, len(ids)))
+        ]
         return pd.DataFrame(
             {
-                "block": [frame["block"].iloc[0]],
-                "size": [points.shape[1]],
-                "middle": [middle[0]],
-                "radius": [radius],
-                "ids": [frame["first"].to_numpy()],
-                "counts": [frame["n"].to_numpy()],
-                "points": [np.stack(frame["vector"].to_numpy()).tobytes()],
+                "block": frame["block"].iloc[0],
+                "size": points.shape[1],
+                "middle": [middle] * len(trees),
+                "radius": float(distance(points @ middle).max()),
+                "ids": [tree.ids for tree in trees],
+                "counts": [tree.counts for tree in trees],
+                "points": [tree.points.tobytes() for tree in trees],
+                "starts": [[level.start for level in tree.levels] for tree in trees],
+                "radii": [[level.radius for level in tree.levels] for tree in trees],
             }
         )
 
     shape = "block string, size int, middle array<double>, radius double"
-    payload = "ids array<long>, counts array<long>, points binary"
+    payload = (
+        "ids array<long>, counts array<long>, points binary, "
+        "starts array<array<long>>, radii array<array<double>>"
+    )
     named = blocks.withColumn("block", F.to_json("block"))
-    packed = write_once(
-        named.groupBy("block").applyInPandas(root, f"{shape}, {payload}"), "vector_blocks"
+    trees = write_once(
+        named.groupBy("block").applyInPandas(plant, f"{shape}, {payload}"), "vector_trees"
     )
 
     # Roots only: one small row per block.  Blocks of equal vector length meet once.
-    tops = packed.select("block", "size", "middle", "radius")
+    tops = trees.select("block", "size", "middle", "radius").dropDuplicates(["block"])
     other = tops.select([F.col(c).alias(f"other_{c}") for c in tops.columns])
     cosine = F.aggregate(
         F.zip_with("middle", "other_middle", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x
@@ -273,24 +282,22 @@ def link_close_vectors(
     sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        trees = [
-            stored_tree(row.ids.tobytes(), row.counts.tobytes(), row.points)
-            for row in frame.sort_values("block").itertuples()
-        ]
-        one, two = trees[0], trees[-1]
-        links, a, b = close_pairs(one, two, threshold)
-        ids = one.ids if one is two else np.concatenate([one.ids, two.ids])
-        some = np.flatnonzero(links)
-        return pd.DataFrame(
-            {
-                "node": np.concatenate([ids[some], ids[a]]),
-                "links": np.concatenate([links[some], np.zeros(len(a), dtype=np.int64)]),
-                "other": np.concatenate([ids[some], ids[b]]),
-            }
-        )
+        first = frame["block"] == frame["a"]
+        one = [stored_tree(row) for row in frame[first].itertuples()]
+        two = [stored_tree(row) for row in frame[~first].itertuples()]
+        meetings = product(one, two) if two else combinations_with_replacement(one, 2)
+        out = []
+        for left, right in meetings:
+            links, a, b = close_pairs(left, right, threshold)
+            ids = left.ids if left is right else np.concatenate([left.ids, right.ids])
+            some = np.flatnonzero(links)
+            out.append((ids[some], links[some], ids[some]))
+            out.append((ids[a], np.zeros(len(a), dtype=np.int64), ids[b]))
+        node, links, other = (np.concatenate(column) for column in zip(*out, strict=True))
+        return pd.DataFrame({"node": node, "links": links, "other": other})
 
     found = (
-        sides.join(packed.select("block", "ids", "counts", "points"), "block")
+        sides.join(trees.drop("size", "middle", "radius"), "block")
         .groupBy("a", "b")
         .applyInPandas(compare, "node long, links long, other long")
     )
