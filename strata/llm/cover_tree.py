@@ -31,7 +31,9 @@ from strata.sources.storage import write_once
 SLACK = 1e-7  # more than the rounding error of any distance here
 LEVELS = 5  # radii 1, 1/2, ... below the root
 CENTRES = 1_024  # most sampled centres; they steer how vectors are grouped, not what is found
-PAIRS_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 1_000_000
+SCREEN_ROWS = 256
+SCREEN_SLACK = 1e-4  # more than single precision can be wrong by
 TREES = 4  # trees of a block; larger blocks are sent less often, smaller trees need less memory
 
 
@@ -175,10 +177,26 @@ def close_pairs(one: Tree, two: Tree, threshold: float) -> tuple[np.ndarray, np.
             np.add.at(links, q + shift, one.counts[p])
             edges.append((p, q + shift))
 
-    zero = np.zeros(1, dtype=np.int64)
-    descend(0, zero, zero)
-    a = np.concatenate([e[0] for e in edges]) if edges else zero[:0]
-    b = np.concatenate([e[1] for e in edges]) if edges else zero[:0]
+    def screen(depth: int) -> None:
+        """Rule out pairs of groups of one level in single precision, with room for its error."""
+        la, lb = one.levels[depth], two.levels[depth]
+        far_b, radius_b = two.points[lb.centre].astype(np.float32), lb.radius.astype(np.float32)
+        for i in range(0, len(la.centre), SCREEN_ROWS):
+            rows, skip = slice(i, i + SCREEN_ROWS), i if same else 0
+            near = one.points[la.centre[rows]].astype(np.float32) @ far_b[skip:].T
+            limit = np.add.outer((la.radius[rows] + reach).astype(np.float32), radius_b[skip:])
+            limit *= limit
+            near *= 2
+            near += limit
+            a, b = np.divmod(np.flatnonzero(near >= 2 - SCREEN_SLACK), near.shape[1])
+            descend(depth, a + i, b + skip)
+
+    # Deeper groups are tighter: start at the deepest level that has hardly more pairs to look at.
+    sizes = [len(a.centre) * len(b.centre) for a, b in zip(one.levels, two.levels, strict=True)]
+    screen(max(depth for depth, size in enumerate(sizes) if depth and size <= 1.25 * sizes[1]))
+    none = np.zeros(0, dtype=np.int64)
+    a = np.concatenate([none, *(e[0] for e in edges)])
+    b = np.concatenate([none, *(e[1] for e in edges)])
     return links, *spanning_links(a, b, n if same else n + len(two.ids))
 
 
