@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import analysis
+from strata.plans import analysis, repurchase
 from strata.plans.model import SalesWarehouse
 from strata.sources.tables import read_parquet_table
 
@@ -45,3 +45,10 @@ def late_sales_share_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.late_sales_share_monthly(
         sales, read_parquet_table(spark, source_dir, "crm_ord_series")
     )
+
+
+def customer_repurchase_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of each customer to order again within three months."""
+    return repurchase.customer_repurchase_score(
+        SalesWarehouse.from_parquet(spark, source_dir).silver_sales
+    )
