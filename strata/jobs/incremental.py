@@ -1,15 +1,18 @@
 """Jobs that apply landed delta files to stored tables.
 
 Each run reads the landed lines, keeps each file's earliest delivery, skips
-files already applied (a registry records them), quarantines malformed
-lines, and replaces the target table atomically.  The registry and the
-rejects of a run are tagged with the target version they belong to and
-count only once that version is committed, so a run stopped half-way is
-simply redone, and a rerun with the same files changes nothing.
+files already applied, quarantines malformed lines, and replaces the target
+table atomically.  The applied files and the rejects of a run are logged
+under the folder that the run wrote, and count only once that folder is
+committed.  So a run stopped half-way is simply redone, a rerun with the same
+files changes nothing, and after a full load of the target every file is
+applied again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,70 +22,62 @@ from strata.sources import extracts
 from strata.sources.storage import TableStore, shared_root
 from strata.sources.tables import read_parquet_table
 
-REGISTRY_SCHEMA = "file_name STRING, arrived_at TIMESTAMP_NTZ, target_version INT"
-
+APPLIED_SCHEMA = "file_name STRING, arrived_at TIMESTAMP_NTZ, folder STRING"
 
-def _registry(store: TableStore, name: str, committed: int | None) -> DataFrame | None:
-    if committed is None or not store.exists(name):
-        return None
-    return store.read(name).where(F.col("target_version") <= committed)
 
+def applied_files(store: TableStore, target: str) -> DataFrame:
+    """The files merged into ``target`` since it was last loaded in full."""
+    logged = store.appended(f"{target}__applied_files", APPLIED_SCHEMA)
+    commits = store.commits(target).select("version", "folder")
+    full_loads = commits.join(logged, "folder", "left_anti")
+    last = full_loads.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+    return logged.join(commits.where(F.col("version") > last), "folder", "left_semi")
 
-def _pending_files(lines: DataFrame, applied: DataFrame | None) -> DataFrame:
-    """First deliveries of the files not applied yet."""
-    first = extracts.first_deliveries(lines)
-    if applied is None:
-        return first
-    done = applied.select(F.col("file_name").alias("_done"))
-    return first.join(done, first["file_name"] == done["_done"], "left_anti")
 
-
-def _apply(
-    store: TableStore,
-    target: str,
-    lines: DataFrame,
-    prefix: str,
-    parse,
-    build,
-) -> int:
+def _apply(store: TableStore, target: str, lines: DataFrame, prefix: str, parse, build) -> int:
     """Shared run of a delta application; returns the target's committed version."""
-    committed = store.version(target)
-    registry_name, rejects_name = f"{target}__applied_files", f"{target}__rejects"
-    applied = _registry(store, registry_name, committed)
-    picked = lines.where(F.col("file_name").startswith(prefix))
-    pending = _pending_files(picked, applied)
+    first = extracts.first_deliveries(lines.where(F.col("file_name").startswith(prefix)))
+    pending = first.join(applied_files(store, target), "file_name", "left_anti")
     files = pending.select("file_name", "arrived_at").distinct()
-    if files.limit(1).count() == 0:
-        return committed
-    # The parsed deltas feed the merge, the registry and the rejects: cut
-    # their lineage once (written to the session's checkpoint folder)
-    # instead of re-parsing the landed lines for every consumer.
+    if files.isEmpty():
+        return store.version(target)
+    # The parsed deltas feed the merge and the rejects: cut their lineage
+    # once (written to the session's checkpoint folder) instead of re-parsing
+    # the landed lines for every consumer.
     parsed = parse(pending).checkpoint()
-    version, rows, schema = store.stage(target, build(store.read(target), parsed))
-    tagged = files.select("file_name", "arrived_at", F.lit(version).alias("target_version"))
-    registry = tagged if applied is None else applied.unionByName(tagged)
-    store.replace(registry_name, registry)
-    rejects = extracts.rejected_rows(parsed).withColumn("target_version", F.lit(version))
-    old_rejects = _registry(store, rejects_name, committed)
-    store.replace(rejects_name, rejects if old_rejects is None else old_rejects.unionByName(rejects))
-    store.commit(target, version, rows, schema)
-    return version
+    staged = store.stage(target, build(store.read(target), parsed))
+    folder = F.lit(staged.folder).alias("folder")
+    store.append(f"{target}__applied_files", files.select("*", folder))
+    store.append(f"{target}__rejects", extracts.rejected_rows(parsed).select("*", folder))
+    store.commit(target, staged)
+    return staged.version
 
 
-def apply_sales_deltas(store: TableStore, lines: DataFrame) -> int:
-    """Merge the landed sales files into the stored raw table ``crm_sales_details``."""
+def derive(store: TableStore, target: str, source: str, build: Callable[[], DataFrame]) -> bool:
+    """Replace ``target`` by ``build()`` unless it is newer than the table it comes from."""
+    made = store.last_commit(target)
+    if made is not None and made["committed_at"] > store.last_commit(source)["committed_at"]:
+        return False
+    store.replace(target, build())
+    return True
+
+
+def apply_sales_deltas(
+    store: TableStore, lines: DataFrame, target: str = "crm_sales_details"
+) -> int:
+    """Merge the landed sales files into the stored raw sales table ``target``."""
 
     def build(base: DataFrame, parsed: DataFrame) -> DataFrame:
         deltas = extracts.good_rows(parsed, extracts.SALES_FIELDS)
         return incremental.merge_sales(base, deltas)
 
-    return _apply(
-        store, "crm_sales_details", lines, extracts.SALES_PREFIX, extracts.sales_lines, build
-    )
+    return _apply(store, target, lines, extracts.SALES_PREFIX, extracts.sales_lines, build)
 
 
-def apply_customer_deltas(store: TableStore, lines: DataFrame) -> int:
-    """Merge the landed customer files into the stored customer state.
+def apply_customer_deltas(
+    store: TableStore, lines: DataFrame, target: str = "customer_state"
+) -> int:
+    """Merge the landed customer files into the stored customer state ``target``.
 
     The state keeps the winning raw row per customer id with its provenance
     (so later changes compare against it by the same rules); the clean
@@ -94,9 +89,12 @@ def apply_customer_deltas(store: TableStore, lines: DataFrame) -> int:
         cands = state.unionByName(incremental.customer_candidates(deltas, True))
         return incremental.newest_customers(cands)
 
-    return _apply(
-        store, "customer_state", lines, extracts.CUSTOMER_PREFIX, extracts.customer_lines, build
-    )
+    return _apply(store, target, lines, extracts.CUSTOMER_PREFIX, extracts.customer_lines, build)
+
+
+def customer_state(raw: DataFrame) -> DataFrame:
+    """The customer state of a raw customer extract, before any change."""
+    return incremental.newest_customers(incremental.customer_candidates(raw, False))
 
 
 def customer_table(state: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -121,8 +119,7 @@ def bootstrap_customer_state(store: TableStore, spark: SparkSession, source_dir:
     """Initial customer state from the raw customer extract, when it is missing."""
     if not store.exists("customer_state"):
         raw = read_parquet_table(spark, source_dir, "crm_cust_info")
-        state = incremental.newest_customers(incremental.customer_candidates(raw, False))
-        store.replace("customer_state", state)
+        store.replace("customer_state", customer_state(raw))
 
 
 def incremental_sales_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,11 +131,14 @@ def incremental_sales_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_delta_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the clean customer table from the raw extract plus landed customer changes."""
+    """Store the clean customers of the raw extract and merge landed changes into them."""
     store = _store(spark, "customer_delta_upsert")
     bootstrap_customer_state(store, spark, source_dir)
     apply_customer_deltas(store, read_parquet_table(spark, source_dir, "extract_lines"))
-    return customer_table(store.read("customer_state"))
+    derive(
+        store, "customers", "customer_state", lambda: customer_table(store.read("customer_state"))
+    )
+    return store.read("customers")
 
 
 def extract_sales_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

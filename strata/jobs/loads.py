@@ -4,45 +4,48 @@ The warehouse lives in a :class:`strata.sources.storage.TableStore`:
 ``bronze/<table>`` and ``silver/<table>`` are stored tables, each replaced
 atomically by a load; gold is published as views recomputed from the
 current silver tables on every read; check results are stored under
-``checks/<check>``; every load appends to ``audit/load_log``.
+``checks/<check>``; every load appends to the load log.
 
 Each load reports one row per table (layer, table, status, rows, rejected
-rows, seconds).  A failing table is logged as ``failed`` before the load
-raises, and tables already replaced keep their new complete contents
-while the others keep their previous ones, so rerunning the whole refresh
-converges to the result of one clean run.
+rows, seconds).  A failing table is logged as ``failed`` with its error
+before the load raises, and tables already replaced keep their new complete
+contents while the others keep their previous ones, so rerunning the whole
+refresh converges to the result of one clean run.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strata.jobs import incremental
 from strata.plans import gold, quality
 from strata.plans.clock import DEFAULT_AS_OF, AsOf
-from strata.plans.model import RAW_TABLES, SalesWarehouse
+from strata.plans.model import RAW_TABLES, SILVER_BUILDERS, SalesWarehouse
 from strata.plans.reports import order_month
 from strata.sources.csv import read_csv, reject_reason, split_rejects
 from strata.sources.storage import TableStore, shared_root
 from strata.sources.tables import read_parquet_table, schema_of
 
+LOAD_LOG = "audit/load_log"
 LOAD_LOG_SCHEMA = (
-    "layer STRING, table_name STRING, status STRING, row_count BIGINT, "
-    "rejected_rows BIGINT, seconds DOUBLE"
+    "run_no BIGINT, layer STRING, table_name STRING, status STRING, row_count BIGINT, "
+    "rejected_rows BIGINT, error_message STRING, started_at TIMESTAMP_NTZ, seconds DOUBLE"
 )
+REPORT_COLUMNS = ["layer", "table_name", "status", "row_count", "rejected_rows", "seconds"]
 
 # Most rejected lines a table may have and still load.
 MAX_REJECTS = 10
 
 
 class LoadError(RuntimeError):
-    """A table failed to load; ``log`` holds the load report so far."""
+    """A table failed to load; ``log`` holds the load's log rows so far."""
 
-    def __init__(self, message: str, log: list[tuple]) -> None:
+    def __init__(self, message: str, log: list[dict]) -> None:
         super().__init__(message)
         self.log = log
 
@@ -79,6 +82,23 @@ class StoredWarehouse:
     def silver(self, name: str) -> DataFrame:
         return self.store.read(f"silver/{name}")
 
+    def customer_state(self) -> str:
+        """Name of the stored newest row per customer, for the current bronze customers.
+
+        Landed changes are merged into it.  A full load of the bronze table
+        starts a new one.
+        """
+        return f"silver/customer_state_{self.store.version('bronze/crm_cust_info') or 0}"
+
+    def source(self) -> SalesWarehouse:
+        """The warehouse built from the current bronze tables and landed customer changes."""
+        model = SalesWarehouse(self.bronze, self.as_of)
+        state = self.customer_state()
+        if self.store.exists(state):
+            customers = incremental.customer_table(self.store.read(state), self.as_of)
+            model = SalesWarehouse(self.bronze, self.as_of, {"crm_cust_info": customers})
+        return model
+
     def model(self) -> SalesWarehouse:
         """The warehouse over the current silver tables."""
         silver = {name: self.silver(name) for name in RAW_TABLES}
@@ -87,103 +107,207 @@ class StoredWarehouse:
     def publish(self, layer: str, name: str, df: DataFrame) -> None:
         df.createOrReplaceTempView(self.view_name(layer, name))
 
-    def append_log(self, rows: list[tuple]) -> None:
-        new = self.spark.createDataFrame(rows, LOAD_LOG_SCHEMA).withColumn(
-            "logged_at", F.current_timestamp().cast("timestamp_ntz")
-        )
-        log = new
-        if self.store.exists("audit/load_log"):
-            log = self.store.read("audit/load_log").unionByName(new)
-        self.store.replace("audit/load_log", log.coalesce(1))
+    def gold_is_published(self) -> bool:
+        return self.spark.catalog.tableExists(self.view_name("gold", "fact_sales"))
 
+    def load_log(self) -> DataFrame:
+        """One row per load run and table attempted, failed ones with their error."""
+        return self.store.appended(LOAD_LOG, LOAD_LOG_SCHEMA)
 
-def _log_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, LOAD_LOG_SCHEMA)
+    def next_run(self) -> int:
+        """The number of a new load run: one more than the last logged."""
+        return (self.load_log().agg(F.max("run_no")).first()[0] or 0) + 1
 
 
-def declare_layers(wh: StoredWarehouse) -> DataFrame:
-    """Publish every table already stored under its layer name; report what exists."""
-    rows = []
+def _load_tables(
+    wh: StoredWarehouse,
+    layer: str,
+    load: Callable[[str], tuple[int, int]],
+    run_no: int | None,
+) -> DataFrame:
+    """Load every table of a layer and log it; stop and raise at the first failure.
+
+    ``load`` replaces one table and returns its stored and its rejected rows.
+    """
+    run_no = run_no or wh.next_run()
+    log: list[dict] = []
+    failure = None
+    for name in RAW_TABLES:
+        started, t0 = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), time.monotonic()
+        rows = rejected = None
+        try:
+            rows, rejected = load(name)
+        except Exception as exc:
+            failure = exc
+        log.append({
+            "run_no": run_no,
+            "layer": layer,
+            "table_name": name,
+            "status": "failed" if failure else "ok",
+            "row_count": rows,
+            "rejected_rows": rejected,
+            "error_message": (str(failure) or type(failure).__name__) if failure else None,
+            "started_at": started,
+            "seconds": time.monotonic() - t0,
+        })
+        if failure:
+            break
+    report = wh.spark.createDataFrame(log, LOAD_LOG_SCHEMA).coalesce(1)
+    wh.store.append(LOAD_LOG, report)
+    if failure:
+        raise LoadError(f"{layer} {name}: {failure}", log) from failure
+    return report.select(REPORT_COLUMNS)
+
+
+def declare_tables(wh: StoredWarehouse, reset: bool = False) -> DataFrame:
+    """Create the twelve typed tables of the bronze and silver layers, empty, where missing.
+
+    With ``reset`` existing ones are emptied too, and the gold objects are
+    published over the empty tables.  Reports one row per column, as read
+    back from the store.
+    """
+    empty = {n: wh.spark.createDataFrame([], schema_of(n)) for n in RAW_TABLES}
+    columns = []
+    for layer in ("bronze", "silver"):
+        for name in RAW_TABLES:
+            table = f"{layer}/{name}"
+            if reset or not wh.store.exists(table):
+                df = empty[name]
+                if layer == "silver":
+                    schema = SILVER_BUILDERS[name](df, wh.as_of).schema
+                    df = wh.spark.createDataFrame([], schema)
+                wh.store.replace(table, df)
+            stored = wh.store.read(table)
+            wh.publish(layer, name, stored)
+            rows = wh.store.last_commit(table)["row_count"]
+            columns += [
+                (layer, name, i, column, kind, rows)
+                for i, (column, kind) in enumerate(stored.dtypes, 1)
+            ]
+    if reset:
+        publish_views(wh)
+    return wh.spark.createDataFrame(
+        columns,
+        "layer STRING, table_name STRING, column_pos INT, column_name STRING, "
+        "data_type STRING, row_count BIGINT",
+    )
+
+
+def remove_old_versions(wh: StoredWarehouse) -> DataFrame:
+    """Delete the replaced copies of the bronze and silver tables that this run wrote.
+
+    Reports each table's rows, the copies still stored and the bytes freed.
+    More than one copy left means that earlier runs left some, which only
+    the owner of the storage removes.  The load log and the rejects stay.
+    """
+    report = []
     for layer in ("bronze", "silver"):
         for name in RAW_TABLES:
-            present = wh.store.exists(f"{layer}/{name}")
-            if present:
-                wh.publish(layer, name, wh.store.read(f"{layer}/{name}"))
-            rows.append((layer, name, present))
-    return wh.spark.createDataFrame(rows, "layer STRING, table_name STRING, stored BOOLEAN")
+            copies, freed = wh.store.remove_superseded(f"{layer}/{name}")
+            rows = wh.store.read(f"{layer}/{name}").count()
+            report.append((layer, name, rows, copies, freed))
+    return wh.spark.createDataFrame(
+        report,
+        "layer STRING, table_name STRING, row_count BIGINT, copies_left BIGINT, "
+        "bytes_freed BIGINT",
+    )
 
 
 # ---- bronze -------------------------------------------------------------------
 
 
 def load_bronze(
-    wh: StoredWarehouse, csv_dir: str, max_rejects: int = MAX_REJECTS
+    wh: StoredWarehouse,
+    csv_dir: str,
+    max_rejects: int = MAX_REJECTS,
+    run_no: int | None = None,
 ) -> DataFrame:
     """Replace the six bronze tables from ``<csv_dir>/<table>.csv``.
 
     Good lines are written while the rejected ones are counted (one pass);
     the rejects are stored under ``bronze/<table>__rejects`` in a second
-    pass only when there are any now or were any before.  A table with more than ``max_rejects``
-    rejects is not committed: it is logged as failed and the load raises.
+    pass only when there are any now or were any before.  A table with more
+    than ``max_rejects`` rejects is not committed: it fails.  ``run_no``
+    joins this load to others in the log; by default it is a run of its own.
     """
-    spark = wh.spark
-    log: list[tuple] = []
-    for name in RAW_TABLES:
-        t0 = time.monotonic()
+
+    def load(name: str) -> tuple[int, int]:
         schema = schema_of(name)
-        try:
-            parsed = read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema)
-        except AnalysisException as exc:
-            log.append(("bronze", name, "failed", 0, 0, time.monotonic() - t0))
-            wh.append_log(log)
-            raise LoadError(f"bronze {name}: {exc}", log) from exc
+        parsed = read_csv(wh.spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema)
         obs = Observation(f"bronze_{name}_{time.time_ns()}")
         counted = parsed.observe(obs, F.count_if(reject_reason(schema).isNotNull()).alias("bad"))
         good, _ = split_rejects(counted, schema)
-        version, rows, schema_json = wh.store.stage(f"bronze/{name}", good)
+        staged = wh.store.stage(f"bronze/{name}", good)
         rejected = int(obs.get["bad"])
-        status = "ok" if rejected <= max_rejects else "failed"
         if rejected or wh.store.exists(f"bronze/{name}__rejects"):
             _, bad = split_rejects(parsed, schema)
             wh.store.replace(f"bronze/{name}__rejects", bad)
-        if status == "ok":
-            wh.store.commit(f"bronze/{name}", version, rows, schema_json)
-            wh.publish("bronze", name, wh.store.read(f"bronze/{name}"))
-        log.append(("bronze", name, status, rows if status == "ok" else 0, rejected,
-                    time.monotonic() - t0))
-        if status != "ok":
-            wh.append_log(log)
-            raise LoadError(f"bronze {name}: {rejected} rejected lines (max {max_rejects})", log)
-    wh.append_log(log)
-    return _log_frame(spark, log)
+        if rejected > max_rejects:
+            raise ValueError(f"{rejected} rejected lines (max {max_rejects})")
+        wh.store.commit(f"bronze/{name}", staged)
+        wh.publish("bronze", name, wh.store.read(f"bronze/{name}"))
+        return staged.row_count, rejected
+
+    return _load_tables(wh, "bronze", load, run_no)
 
 
 # ---- silver -------------------------------------------------------------------
 
 
-def load_silver(wh: StoredWarehouse) -> DataFrame:
+def load_silver(wh: StoredWarehouse, run_no: int | None = None) -> DataFrame:
     """Replace the six silver tables from the current bronze tables.
 
     Rows are counted while written.  A table whose build fails (for
     example an impossible eight-digit sales date) is logged as failed, the
-    log is stored, and the load raises.
+    log is stored, and the load raises.  Gold views that are published
+    already show the new tables.
     """
-    source = SalesWarehouse(wh.bronze, wh.as_of)
-    log: list[tuple] = []
-    for name in RAW_TABLES:
-        t0 = time.monotonic()
-        try:
-            _, rows = wh.store.replace(f"silver/{name}", source.silver(name))
-        except Exception as exc:
-            log.append(("silver", name, "failed", 0, 0, time.monotonic() - t0))
-            wh.append_log(log)
-            raise LoadError(f"silver {name}: {exc}", log) from exc
+    source = wh.source()
+
+    def load(name: str) -> tuple[int, int]:
+        _, rows = wh.store.replace(f"silver/{name}", source.silver(name))
         wh.publish("silver", name, wh.store.read(f"silver/{name}"))
-        log.append(("silver", name, "ok", rows, 0, time.monotonic() - t0))
-    wh.append_log(log)
-    if wh.spark.catalog.tableExists(wh.view_name("gold", "fact_sales")):
+        return rows, 0
+
+    report = _load_tables(wh, "silver", load, run_no)
+    if wh.gold_is_published():
+        publish_views(wh)
+    return report
+
+
+def load_layers(wh: StoredWarehouse, csv_dir: str) -> DataFrame:
+    """One load run of the bronze and then the silver layer; returns its report."""
+    run_no = wh.next_run()
+    bronze = load_bronze(wh, csv_dir, run_no=run_no)
+    return bronze.unionByName(load_silver(wh, run_no))
+
+
+def apply_landed_files(wh: StoredWarehouse, lines: DataFrame) -> None:
+    """Bring a loaded warehouse up to date with the landed delta files in ``lines``.
+
+    Sales files are merged into the bronze sales, customer files into the
+    newest row per customer; the two silver tables that follow from them are
+    replaced when they are behind, and published gold views show the result.
+    Files applied since the last full load are skipped.
+    """
+    store, state = wh.store, wh.customer_state()
+    incremental.apply_sales_deltas(store, lines, "bronze/crm_sales_details")
+    if not store.exists(state):
+        store.replace(state, incremental.customer_state(wh.bronze("crm_cust_info")))
+    incremental.apply_customer_deltas(store, lines, state)
+    source = wh.source()
+    changed = False
+    for name, origin in (
+        ("crm_sales_details", "bronze/crm_sales_details"),
+        ("crm_cust_info", state),
+    ):
+        if incremental.derive(
+            store, f"silver/{name}", origin, lambda name=name: source.silver(name)
+        ):
+            wh.publish("silver", name, wh.silver(name))
+            changed = True
+    if changed and wh.gold_is_published():
         publish_views(wh)
-    return _log_frame(wh.spark, log)
 
 
 # ---- gold ---------------------------------------------------------------------
@@ -286,9 +410,8 @@ def full_refresh(wh: StoredWarehouse, csv_dir: str) -> DataFrame:
     Returns the published fact.  Any failing stage raises and stops the run;
     running it again from the start converges to one clean run's result.
     """
-    declare_layers(wh)
-    load_bronze(wh, csv_dir)
-    load_silver(wh)
+    declare_tables(wh)
+    load_layers(wh, csv_dir)
     publish_gold(wh)
     quality_checks_silver(wh)
     quality_checks_gold(wh)

@@ -17,12 +17,13 @@ from strata.plans import gold, silver
 from strata.plans.clock import DEFAULT_AS_OF, AsOf
 from strata.sources.tables import read_parquet_table
 
+# In load order.
 RAW_TABLES = (
     "crm_cust_info",
     "crm_prd_info",
     "crm_sales_details",
-    "erp_cust_az12",
     "erp_loc_a101",
+    "erp_cust_az12",
     "erp_px_cat_g1v2",
 )
 

@@ -1,17 +1,16 @@
 """Versioned Parquet tables with atomic replacement.
 
-A stored table is a folder of immutable versions plus a commit log::
+A stored table is a folder of immutable copies plus a commit log::
 
-    <root>/<table>/data/v=<n>/part-*.parquet     one folder per version
-    <root>/<table>/commits/part-*.parquet        one row per committed version
+    <root>/<table>/data/<version>-<id>/part-*.parquet   one folder per write
+    <root>/<table>/commits/part-*.parquet               one row per committed version
 
-A write puts the new rows into the next version folder and only then
-appends one commit row.  Readers take the newest committed version, so they
-see either the previous complete contents or the new complete contents,
-never an empty or half-written table.  A run that stops between the two
-steps leaves an uncommitted version folder that no reader looks at; the
-next write of that table reuses the same version number and replaces it.
-Old versions are kept for readers still using them.
+A write puts the new rows into a folder of its own and only then appends one
+commit row that names the folder.  Readers take the newest committed version,
+so they see either the previous complete contents or the new complete
+contents, never an empty or half-written table.  A run that stops between the
+two steps leaves a folder that no reader looks at.  Replaced copies stay for
+readers still using them until :meth:`TableStore.remove_superseded` is called.
 
 The commit log is itself written by Spark (one small append per version),
 so the store works on any file system Spark writes to.
@@ -22,12 +21,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections import defaultdict
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-COMMIT_SCHEMA = "version INT, committed_at TIMESTAMP_NTZ, row_count BIGINT, schema_json STRING"
+COMMIT_SCHEMA = (
+    "version INT, committed_at TIMESTAMP_NTZ, row_count BIGINT, schema_json STRING, folder STRING"
+)
 
 
 def shared_root(spark: SparkSession, name: str) -> str:
@@ -57,32 +60,47 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Staged(NamedTuple):
+    """A written copy of a table that no reader sees before it is committed."""
+
+    version: int
+    row_count: int
+    schema_json: str
+    folder: str
+
+
 class TableStore:
     """Atomically replaced tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        # Folders written through this object, by table: the only ones it may remove.
+        self._written: dict[str, set[str]] = defaultdict(set)
 
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _path_exists(self, path: str) -> bool:
-        """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
+    def _locate(self, path: str) -> tuple:
+        """The Hadoop file system that holds ``path``, and the path as it knows it."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _path_exists(self, path: str) -> bool:
+        fs, hpath = self._locate(path)
         return bool(fs.exists(hpath))
 
-    def _commits(self, name: str) -> DataFrame | None:
+    def commits(self, name: str) -> DataFrame | None:
+        """One row per committed version of ``name`` (None when never written)."""
         path = f"{self._table(name)}/commits"
         if not self._path_exists(path):
             return None
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
-    def last_commit(self, name: str):
+    def last_commit(self, name: str) -> Row | None:
         """The newest commit row of ``name`` (or None when never written)."""
-        commits = self._commits(name)
+        commits = self.commits(name)
         if commits is None:
             return None
         rows = commits.orderBy(F.col("version").desc()).limit(1).collect()
@@ -95,48 +113,43 @@ class TableStore:
         c = self.last_commit(name)
         return None if c is None else c["version"]
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The newest committed version of ``name`` (or a given one)."""
+    def read(self, name: str) -> DataFrame:
+        """The newest committed version of ``name``."""
         commit = self.last_commit(name)
         if commit is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        if version is None:
-            version = commit["version"]
-            schema = StructType.fromJson(json.loads(commit["schema_json"]))
-        else:
-            schema = None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(f"{self._table(name)}/data/v={version}")
+        schema = StructType.fromJson(json.loads(commit["schema_json"]))
+        return self.spark.read.schema(schema).parquet(
+            f"{self._table(name)}/data/{commit['folder']}"
+        )
 
     def stage(
         self,
         name: str,
         df: DataFrame,
         partition_by: list[str] | None = None,
-    ) -> tuple[int, int, str]:
+    ) -> Staged:
         """Write ``df`` as the next, not yet committed, version of ``name``.
 
-        Returns ``(version, rows written, schema json)``.  The row count is
-        observed during the write, not computed by a second pass.  A
-        leftover uncommitted folder of the same version (from a run that
-        stopped before committing) is replaced by this write.
+        The row count is observed during the write, not computed by a second
+        pass.
         """
         current = self.version(name)
         version = 1 if current is None else current + 1
-        obs = Observation(f"rows_{name}_{version}_{uuid.uuid4().hex[:6]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("overwrite")
+        folder = f"{version}-{uuid.uuid4().hex[:12]}"
+        obs = Observation(f"rows_{name}_{folder}")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self._table(name)}/data/v={version}")
-        return version, int(obs.get["rows"]), df.schema.json()
+        self._written[name].add(folder)
+        writer.parquet(f"{self._table(name)}/data/{folder}")
+        return Staged(version, int(obs.get["rows"]), df.schema.json(), folder)
 
-    def commit(self, name: str, version: int, rows: int, schema_json: str) -> None:
+    def commit(self, name: str, staged: Staged) -> None:
         """Make a staged version the current one (a single-row append)."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        commit = self.spark.createDataFrame([(version, now, rows, schema_json)], COMMIT_SCHEMA)
+        row = (staged.version, now, staged.row_count, staged.schema_json, staged.folder)
+        commit = self.spark.createDataFrame([row], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self._table(name)}/commits")
 
     def replace(
@@ -149,6 +162,39 @@ class TableStore:
 
         Returns ``(version, rows written)``.
         """
-        version, rows, schema_json = self.stage(name, df, partition_by)
-        self.commit(name, version, rows, schema_json)
-        return version, rows
+        staged = self.stage(name, df, partition_by)
+        self.commit(name, staged)
+        return staged.version, staged.row_count
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to the log ``name``, a table that only ever grows."""
+        df.write.mode("append").parquet(f"{self._table(name)}/rows")
+
+    def appended(self, name: str, schema: str) -> DataFrame:
+        """All rows of the log ``name`` (none when nothing was ever added)."""
+        path = f"{self._table(name)}/rows"
+        if not self._path_exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def remove_superseded(self, name: str) -> tuple[int, int]:
+        """Delete the copies of ``name`` that this object wrote and that are not current.
+
+        Returns ``(copies still stored, bytes freed)``.  Copies written by
+        other runs are counted but left alone: more than one copy left means
+        that such copies remain.  Call it when no reader uses a replaced copy
+        and no staged copy waits for its commit.
+        """
+        commit = self.last_commit(name)
+        current = commit["folder"] if commit else None
+        data = f"{self._table(name)}/data"
+        freed = 0
+        for folder in sorted(self._written[name] - {current}):
+            fs, path = self._locate(f"{data}/{folder}")
+            if fs.exists(path):
+                freed += fs.getContentSummary(path).getLength()
+                fs.delete(path, True)
+            self._written[name].discard(folder)
+        fs, path = self._locate(data)
+        copies = len(fs.listStatus(path)) if fs.exists(path) else 0
+        return copies, freed

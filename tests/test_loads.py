@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import incremental, loads, warehouse
+from strata.plans.model import RAW_TABLES
 from strata.sources.storage import TableStore
 from strata.sources.tables import read_parquet_table
 
@@ -20,13 +21,13 @@ def _rows(df):
 def test_store_keeps_previous_version_until_commit(spark, scratch):
     store = TableStore(spark, scratch)
     store.replace("t", spark.range(3))
-    version, rows, schema = store.stage("t", spark.range(10))
+    staged = store.stage("t", spark.range(10))
     assert store.read("t").count() == 3  # staged, not committed
-    store.commit("t", version, rows, schema)
+    store.commit("t", staged)
     assert store.read("t").count() == 10 and store.version("t") == 2
 
 
-def test_restaged_version_replaces_leftover(spark, scratch):
+def test_leftover_of_a_stopped_run_is_not_read(spark, scratch):
     store = TableStore(spark, scratch)
     store.replace("t", spark.range(3))
     store.stage("t", spark.range(1000))  # a run that stopped before committing
@@ -41,11 +42,11 @@ def test_load_silver_logs_then_raises_on_impossible_date(spark, scratch, sf0001)
     wh.store.replace("bronze/crm_sales_details", raw.unionByName(bad))
     with pytest.raises(loads.LoadError) as err:
         loads.load_silver(wh)
-    status = {t: s for _, t, s, *_ in err.value.log}
+    status = {r["table_name"]: r["status"] for r in err.value.log}
     assert status["crm_sales_details"] == "failed"
     assert status["crm_cust_info"] == "ok" and status["crm_prd_info"] == "ok"
-    log = wh.store.read("audit/load_log").collect()
-    assert any(r.status == "failed" for r in log)
+    failed = wh.load_log().where("status = 'failed'").collect()
+    assert [r.table_name for r in failed] == ["crm_sales_details"] and failed[0].error_message
 
 
 def _write_csv(path, lines):
@@ -96,9 +97,6 @@ def test_store_fact_sales_partitions_by_month(spark, sf0001):
 
 
 def test_gold_views_show_a_later_silver_load(spark, sf001, scratch):
-    from strata.jobs import loads
-    from strata.sources.tables import read_parquet_table
-
     wh = loads.StoredWarehouse(spark, scratch, prefix="follow", raw_dir=sf001)
     loads.load_silver(wh)
     loads.publish_gold(wh)
@@ -107,3 +105,96 @@ def test_gold_views_show_a_later_silver_load(spark, sf001, scratch):
     wh.store.replace("bronze/crm_sales_details", sales.where("sls_quantity = 1"))
     loads.load_silver(wh)
     assert 0 < spark.table("follow_gold_fact_sales").count() < before
+
+
+def test_superseded_copies_go_and_others_stay(spark, scratch):
+    earlier = TableStore(spark, scratch)
+    earlier.replace("t", spark.range(3))
+    store = TableStore(spark, scratch)
+    for n in (4, 5, 6):
+        store.replace("t", spark.range(n))
+    copies, freed = store.remove_superseded("t")
+    assert copies == 2 and freed > 0  # the current copy and the one of the earlier run
+    assert store.remove_superseded("t") == (2, 0)
+    assert store.read("t").count() == 6
+    store.replace("t", spark.range(7))
+    assert store.read("t").count() == 7
+
+
+def _extracts(path, **tables):
+    """CSV extracts with a header line only, except for the given lines."""
+    for name in RAW_TABLES:
+        _write_csv(os.path.join(path, f"{name}.csv"), ["header", *tables.get(name, [])])
+    return path
+
+
+def test_load_log_keeps_failed_runs_with_their_error(spark, scratch):
+    wh = loads.StoredWarehouse(spark, f"{scratch}/wh", prefix="logged")
+    loads.load_layers(wh, _extracts(f"{scratch}/csv"))
+    partial = f"{scratch}/partial"
+    for name in RAW_TABLES[:2]:
+        _write_csv(os.path.join(partial, f"{name}.csv"), ["header"])
+    with pytest.raises(loads.LoadError):
+        loads.load_layers(wh, partial)
+    log = wh.load_log().orderBy("started_at").collect()
+    assert [r.run_no for r in log] == [1] * 12 + [2] * 3
+    assert [r.status for r in log] == ["ok"] * 14 + ["failed"]
+    assert log[-1].table_name == RAW_TABLES[2] and log[-1].error_message
+    assert log[-1].row_count is None and log[-1].rejected_rows is None
+
+
+def test_declared_tables_are_typed_and_empty(spark, scratch):
+    wh = loads.StoredWarehouse(spark, f"{scratch}/wh", prefix="declared")
+    first = _rows(loads.declare_tables(wh))
+    assert len(first) == 71
+    assert first[("silver", "crm_prd_info", 7, "prd_start_dt", "date", 0)] == 1
+    csv = _extracts(f"{scratch}/csv", erp_px_cat_g1v2=["A_B,Cat,Sub,Yes"])
+    loads.load_layers(wh, csv)
+    loads.declare_tables(wh)
+    assert wh.silver("erp_px_cat_g1v2").count() == 1  # only missing tables are made
+    assert _rows(loads.declare_tables(wh, reset=True)) == first
+    assert wh.silver("erp_px_cat_g1v2").count() == 0
+    assert spark.table("declared_gold_fact_sales").count() == 0
+
+
+def test_landed_files_reach_the_published_fact(spark, scratch):
+    """Made-up extracts and delta files, with the fact worked out by hand."""
+    csv = _extracts(
+        f"{scratch}/csv",
+        crm_cust_info=["1,KD1,Ann,Bo,M,F,2020-01-01"],
+        crm_prd_info=["1,AA-BB-P1,Thing,5,R,2019-01-01 00:00:00,"],
+        crm_sales_details=["OD1,P1,1,20200102,20200103,20200104,10,2,5",
+                           "OD2,P1,2,20200102,20200103,20200104,5,1,5"],
+    )
+    wh = loads.StoredWarehouse(spark, f"{scratch}/wh", prefix="landed")
+    loads.load_layers(wh, csv)
+    loads.publish_gold(wh)
+    sales, customers = "crm/sales_details/2025-11-0{}/a.csv", "crm/cust_info/2025-11-01/a.csv"
+    lines = [
+        (sales.format(1), 1, "header", "2025-11-01 01:00:00"),
+        (sales.format(1), 2, "OD1,P1,1,20200102,20200103,20200104,20,4,5", "2025-11-01 01:00:00"),
+        (sales.format(1), 3, "too,short", "2025-11-01 01:00:00"),
+        (sales.format(2), 2, "OD3,P1,2,20200102,20200103,20200104,5,1,5", "2025-11-02 01:00:00"),
+        (customers, 2, "2,KD2,Cy,Di,S,M,2025-10-01", "2025-11-01 01:00:00"),
+    ]
+    landed = spark.createDataFrame(lines, "file_name STRING, line_no INT, line STRING, at STRING")
+    landed = landed.withColumn("arrived_at", F.to_timestamp_ntz("at")).drop("at")
+
+    def fact():
+        rows = spark.table("landed_gold_fact_sales").collect()
+        return sorted((r.order_number, r.product_key, r.customer_key, r.sales_amount) for r in rows)
+
+    assert fact() == [("OD1", 1, 1, 10), ("OD2", 1, None, 5)]
+    loads.apply_landed_files(wh, landed.where("arrived_at < '2025-11-02'"))
+    assert fact() == [("OD1", 1, 1, 20), ("OD2", 1, 2, 5)]
+    for _ in range(2):
+        loads.apply_landed_files(wh, landed)
+        assert fact() == [("OD1", 1, 1, 20), ("OD2", 1, 2, 5), ("OD3", 1, 2, 5)]
+    version = wh.store.version("silver/crm_sales_details")
+    loads.apply_landed_files(wh, landed)
+    assert wh.store.version("silver/crm_sales_details") == version
+    # A full load starts over: every file is applied again.
+    loads.load_layers(wh, csv)
+    assert fact() == [("OD1", 1, 1, 10), ("OD2", 1, None, 5)]
+    loads.apply_landed_files(wh, landed)
+    assert fact() == [("OD1", 1, 1, 20), ("OD2", 1, 2, 5), ("OD3", 1, 2, 5)]
