@@ -11,8 +11,9 @@ from strata.sources.tables import read_parquet_table
 
 def report_category_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Amount, units and lines per product category and order month."""
-    wh = SalesWarehouse.from_parquet(spark, source_dir)
-    return analysis.report_category_monthly(wh.fact_sales, wh.dim_products)
+    return analysis.report_category_monthly(
+        SalesWarehouse.from_parquet(spark, source_dir).sales_flat
+    )
 
 
 def sales_margin_monthly(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -102,8 +102,7 @@ def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline report: sales by customer country and product category."""
-    wh = _wh(spark, source_dir)
-    return reports.sales_by_country_category(wh.fact_sales, wh.dim_customers, wh.dim_products)
+    return reports.sales_by_country_category(_wh(spark, source_dir).sales_flat)
 
 
 def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,14 +112,12 @@ def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> D
 
 def approx_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate line-amount percentiles per product category."""
-    wh = _wh(spark, source_dir)
-    return reports.approx_sales_quantiles(wh.fact_sales, wh.dim_products)
+    return reports.approx_sales_quantiles(_wh(spark, source_dir).sales_flat)
 
 
 def sales_forecast_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three-month sales forecast per category from the monthly history."""
-    wh = _wh(spark, source_dir)
-    return reports.sales_forecast_monthly(wh.fact_sales, wh.dim_products)
+    return reports.sales_forecast_monthly(_wh(spark, source_dir).sales_flat)
 
 
 # ---- quality checks -----------------------------------------------------------

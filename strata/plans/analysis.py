@@ -10,17 +10,12 @@ from strata.operators.windows import validity_ranges
 from strata.plans.reports import order_month
 
 
-def report_category_monthly(fact: DataFrame, products: DataFrame) -> DataFrame:
+def report_category_monthly(sales: DataFrame) -> DataFrame:
     """Amount, units and lines per product category and order month; NULL is a group of its own."""
-    categories = products.select("product_key", "category")
-    return (
-        fact.join(categories, "product_key", "left")
-        .groupBy("category", order_month().alias("order_month"))
-        .agg(
-            F.sum("sales_amount").cast("bigint").alias("total_sales"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.count(F.lit(1)).alias("line_count"),
-        )
+    return sales.groupBy("category", order_month().alias("order_month")).agg(
+        F.sum("sales_amount").cast("bigint").alias("total_sales"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.count(F.lit(1)).alias("line_count"),
     )
 
 

@@ -147,9 +147,15 @@ class TableStore:
 
     def commit(self, name: str, staged: Staged) -> None:
         """Make a staged version the current one (a single-row append)."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = (staged.version, now, staged.row_count, staged.schema_json, staged.folder)
-        commit = self.spark.createDataFrame([row], COMMIT_SCHEMA)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(" ")
+        row = {
+            "version": F.lit(staged.version),
+            "committed_at": F.lit(now).cast("timestamp_ntz"),
+            "row_count": F.lit(staged.row_count).cast("bigint"),
+            "schema_json": F.lit(staged.schema_json),
+            "folder": F.lit(staged.folder),
+        }
+        commit = self.spark.range(1).select(*[value.alias(column) for column, value in row.items()])
         commit.coalesce(1).write.mode("append").parquet(f"{self._table(name)}/commits")
 
     def replace(
