@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm import byte_bpe, length_buckets, sharding, simhash_golay, token_cache
+from strata.llm import byte_bpe, context_mixing, length_buckets, sharding, simhash_golay, token_cache
 from strata.llm.context_mixing import score_texts
 from strata.llm.license_scan import scan_licenses
 from strata.llm.line_dedup import drop_shared_lines
@@ -212,6 +212,22 @@ def test_scores_match_word_counts_and_beat_single_bytes(docs):
     assert prose and np.mean([r.bits_per_byte for r in prose]) < 3
 
 
+def test_contexts_keep_their_own_counts_in_a_large_corpus(spark, monkeypatch):
+    """Random letters made for the test have millions of contexts; a seen text is still known."""
+    rng = random.Random(11)
+    letters = "".join(map(chr, range(48, 91))) + "{|}~"
+    noise = ["".join(rng.choices(letters, k=20_000)) for _ in range(61)]
+    texts = noise[:60] * 2 + [noise[0], noise[60]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = []
+    for head in (2_000_000, 1_000):  # with scores held by every task, and joined ones
+        monkeypatch.setattr(context_mixing, "HEAD_WINDOWS", head, raising=False)
+        rows = score_texts(df, "text", F.col("doc_id") < 120).where("doc_id >= 120").collect()
+        found.append({r.doc_id: r.bits_per_byte for r in rows})
+    assert found[0][120] < 1 and found[0][121] > 5
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_encoding_matches_the_library_and_decodes(docs):
     file = byte_bpe.read_tokenizer("byte_bpe_multi_50k.tiktoken")
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file.splitlines())}
