@@ -1,13 +1,11 @@
-"""Removal of passages that documents share, in chunks of whole lines.
+"""Removal of passages that documents share, in runs of whole lines.
 
 Comparing documents line by line would delete short lines that are merely
-common, and cutting them every so many lines would miss a passage that starts
-at another line number.  Here the content itself chooses where chunks end: a
-hash rolls over the hashes of the last two lines, and a chunk ends where it
-meets a condition.  The same passage is therefore cut in the same places
-wherever it stands.  A long line is a passage of its own and always a chunk.
-Chunks found more than once in the whole input are compared byte by byte and
-removed everywhere but in their first place.
+common.  Here a line goes only with its neighbours: if it lies in a run of
+lines that stands earlier in the input and is long enough to be a passage.
+Each such passage is made up of its shortest runs that are long enough
+themselves, and these overlap, so comparing all shortest runs finds every
+passage from its first line to its last, wherever it stands.
 """
 
 from __future__ import annotations
@@ -18,122 +16,115 @@ from pyspark.sql import functions as F
 from strata.llm.expressions import WORD, bind
 from strata.sources.storage import write_once
 
-LONG_LINE = 25  # words from which a line is a chunk by itself
-FEWEST_WORDS = 5  # chunks with fewer words are never removed
+LONG_LINE = 25  # words from which a line is a passage by itself
+FEWEST_WORDS = 5  # of a passage of several lines, or of a whole text
+BLANK = " \t\n\v\f\r"
+# A line feed before a line with words: blank lines stay with the line above them.
+NEXT_LINE = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\x20\x09-\x0D])"
 
 
-def line_chunks(text: Column, every: int) -> Column:
-    """``text`` cut into chunks: an array of ``(body, lines, words)``.
+def shortest_runs(text: Column) -> Column:
+    """The shortest passages of ``text``: an array of ``(place, length, hash, check)``.
 
-    Joined by line feeds, the bodies give ``text`` back.  Chunks have
-    ``every`` lines on average where lines are short.
+    ``place`` and ``length`` count lines with words; the hashes, of 128 bits
+    together, stand for the lines without white space at their ends.
     """
 
-    def cut(lines: Column) -> Column:
-        # (hash, words) of every line.
-        facts = F.transform(
-            lines,
-            lambda x: F.struct(
-                F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words")
-            ),
+    def fact(line: Column) -> Column:
+        bare = F.btrim(line, F.lit(BLANK))
+        return F.struct(
+            F.xxhash64(bare).alias("hash"),
+            F.xxhash64(F.lit(1), bare).alias("check"),
+            F.regexp_count(line, F.lit(WORD)).alias("words"),
         )
 
-        def ends(fact: Column) -> Column:
-            def last(i: Column) -> Column:
-                rolled = F.xxhash64(
-                    F.get(fact, F.greatest(i - 1, F.lit(0)))["hash"], F.get(fact, i)["hash"]
-                )
-                return (
-                    (F.get(fact, i)["words"] >= LONG_LINE)
-                    | F.coalesce(F.get(fact, i + 1)["words"] >= LONG_LINE, F.lit(True))
-                    | (F.pmod(rolled, F.lit(every)) == 0)
-                )
-
-            places = F.filter(F.sequence(F.lit(0), F.size(fact) - 1), last)
-
-            def chunk(end: Column, start: Column) -> Column:
-                count = end - start + 1
-                return F.struct(
-                    F.array_join(F.slice(lines, start + 1, count), "\n").alias("body"),
-                    count.alias("lines"),
-                    F.aggregate(
-                        F.slice(fact, start + 1, count), F.lit(0), lambda n, x: n + x["words"]
-                    ).alias("words"),
-                )
-
-            return bind(
-                places,
-                lambda p: F.transform(
-                    p,
-                    lambda end, k: chunk(
-                        end,
-                        F.when(k == 0, 0).otherwise(F.get(p, F.greatest(k - 1, F.lit(0))) + 1),
-                    ),
-                ),
+    def runs(facts: Column) -> Column:
+        only = F.size(F.filter(facts, lambda x: x["words"] > 0)) == 1
+
+        def run(i: Column, length: int) -> Column:
+            part = [F.get(facts, i + k) for k in range(length)]
+            words = sum((x["words"] for x in part[1:]), part[0]["words"])
+            found = F.struct(
+                i.alias("place"),
+                F.lit(length).alias("length"),
+                F.xxhash64(*[x["hash"] for x in part]).alias("hash"),
+                F.xxhash64(*[x["check"] for x in part]).alias("check"),
             )
+            if length == 1:
+                # A short text of one line is only compared with others of its kind.
+                whole = found.withField("hash", F.xxhash64(F.lit("whole"), part[0]["hash"]))
+                return F.when(words >= LONG_LINE, found).when(only & (words >= FEWEST_WORDS), whole)
+            enough = (words >= FEWEST_WORDS) & (part[0]["words"] > 0)
+            if length > 2:
+                ends = F.greatest(part[0]["words"], part[-1]["words"])
+                enough = enough & (words - ends < FEWEST_WORDS)
+            return F.when(enough, found)
+
+        # Each line has a word, so a run of FEWEST_WORDS lines is always long enough.
+        every = F.transform(
+            F.sequence(F.lit(0), F.size(facts) - 1),
+            lambda i: F.array(*[run(i, length) for length in range(1, FEWEST_WORDS + 1)]),
+        )
+        return F.filter(F.flatten(every), lambda x: x.isNotNull())
 
-        return bind(facts, ends)
-
-    return bind(F.split(text, "\n"), cut)
+    return bind(F.transform(F.split(text, NEXT_LINE), fact), runs)
 
 
-def drop_shared_lines(df: DataFrame, order: str, text: str, every: int = 2) -> DataFrame:
-    """Remove from column ``text`` every chunk that stands earlier in the input.
+def drop_shared_lines(df: DataFrame, order: str, text: str) -> DataFrame:
+    """Remove from column ``text`` every passage that stands earlier in the input.
 
     "Earlier" is by column ``order``, then by the text's hash and the place in
-    the text.  A chunk is removed if it has two lines or more, or one of at
-    least ``LONG_LINE`` words, and at least ``FEWEST_WORDS`` words.  All rows
-    and columns are kept and ``removed_lines`` (long) is added; a text that
-    stood earlier as a whole can end up empty.  NULL texts stay NULL.  Rows
-    equal in both ``order`` and ``text`` count as one and get the same result.
-    An input column ``removed_lines`` is replaced.
+    the text.  A passage is a run of two lines or more with ``FEWEST_WORDS``
+    words, or a line of ``LONG_LINE`` words; blank lines don't count and go
+    with the line above them.  The first place of every line stays.  All rows
+    and columns are kept and ``removed_lines`` (long) is added; a text of
+    ``FEWEST_WORDS`` words that stood earlier as a whole becomes empty.  NULL
+    texts stay NULL.  Rows equal in both ``order`` and ``text`` count as one
+    and get the same result.  An input column ``removed_lines`` is replaced.
     """
     rows = df.drop("removed_lines").select(
         F.struct("*").alias("row"),
         F.struct(F.col(order).alias("order"), F.xxhash64(text).alias("hash")).alias("key"),
     )
     content = F.col(f"row.`{text}`")
-    chunks = (
-        rows.where(content.isNotNull())
-        .select("key", F.posexplode(line_chunks(content, every)))
-        .select("key", F.col("pos").alias("place"), "col.*")
-        .where(
-            (F.col("words") >= FEWEST_WORDS) & ((F.col("lines") > 1) | (F.col("words") >= LONG_LINE))
-        )
-        .withColumn("hash", F.xxhash64("body"))
-    )
-    often = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    # Written, so that a chunk in very many documents can be joined by many tasks.
+    runs = rows.where(content.isNotNull()).select("key", F.inline(shortest_runs(content)))
+    often = runs.groupBy("hash").count().where("count > 1").select("hash")
+    # Written, so that a run in very many documents can be joined by many tasks.
     often = write_once(often, "shared_hashes")
     # Sort-merge joins at every size: what they need then grows with the input and no faster.
-    found = write_once(chunks.join(often.hint("merge"), "hash", "left_semi"), "shared_chunks")
+    found = write_once(runs.join(often.hint("merge"), "hash", "left_semi"), "shared_runs")
     first = (
-        found.groupBy("hash", "body")
+        found.groupBy("hash", "check")
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "place")).alias("first"))
         .where("n > 1")
         .drop("n")
     )
-    first = write_once(first, "first_chunks")
+    first = write_once(first, "first_runs")
+    # In the text of its first place, a run counts again only where it doesn't overlap itself.
+    end = F.struct("first.key", (F.col("first.place") + F.col("length") - 1).alias("place"))
     surplus = (
-        found.join(first, ["hash", "body"])
-        .where(F.struct("key", "place") > F.col("first"))
+        found.join(first, ["hash", "check"])
+        .where(F.struct("key", "place") > end)
         .groupBy("key")
-        .agg(F.collect_set("place").alias("places"))
+        .agg(F.collect_set(F.sequence("place", F.col("place") + F.col("length") - 1)).alias("places"))
     )
 
-    def rest(chunk: Column, gone: Column) -> Column:
-        left = F.filter(chunk, lambda _, i: ~F.array_contains(gone, i))
-        lines = F.aggregate(chunk, F.lit(0), lambda n, x: n + x["lines"]) - F.aggregate(
-            left, F.lit(0), lambda n, x: n + x["lines"]
-        )
+    def count(part: Column) -> Column:
+        return F.regexp_count(part, F.lit("\n")) + 1
+
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten("places"))
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    def facts(left: Column) -> Column:
+        empty = F.btrim(left, F.lit(BLANK)) == ""
         return F.struct(
-            F.array_join(F.transform(left, lambda x: x["body"]), "\n").alias("text"),
-            lines.cast("long").alias("lines"),
+            F.when(empty, "").otherwise(left).alias("text"),
+            (count(content) - F.when(empty, 0).otherwise(count(left))).cast("long").alias("lines"),
         )
 
     cleaned = F.when(
-        F.col("places").isNotNull(),
-        bind(line_chunks(content, every), lambda c: rest(c, F.col("places"))),
+        F.col("places").isNotNull(), bind(bind(F.split(content, NEXT_LINE), rest), facts)
     )
     joined = rows.join(surplus.hint("merge"), "key", "left").withColumn("cleaned", cleaned)
     return joined.select(

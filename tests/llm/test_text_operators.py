@@ -140,6 +140,30 @@ def test_shared_passages_stay_in_their_first_document_only(docs):
         assert (rows[i].text == text) == (rows[i].removed_lines == 0)
 
 
+def test_passages_of_short_lines_and_copies_go_as_a_whole(spark):
+    """Lines of numbered words made for the test; one common line stands in every text."""
+    words = map("w{}".format, itertools.count())
+
+    def lines(n, k=12):
+        return [" ".join(itertools.islice(words, k)) for _ in range(n)]
+
+    common, passages = "all of us say thanks to you", [lines(n) for n in (2, 3, 5, 8, 12)] + [lines(7, 1)]
+    texts, left = [], []
+    for passage in passages:
+        for _ in range(2):
+            own = [*lines(3), common, *lines(1)]
+            texts.append("\n".join([*own[:2], *passage, *own[2:]]))
+            left.append("\n".join(own) if len(texts) % 2 == 0 else texts[-1])
+    texts += [texts[0], texts[5], "\n".join(lines(1)), f"{lines(1)[0]}\n\n{common}\n", "la la la\n" * 4]
+    left += ["", "", *texts[-3:-1], "la la la\nla la la"]
+    texts += texts[-3:-1]
+    left += ["", ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in drop_shared_lines(df, "doc_id", "text").collect()}
+    assert [rows[i].text for i in range(len(texts))] == left
+    assert rows[12].removed_lines == texts[12].count("\n") + 1
+
+
 def test_fingerprints_in_reach_share_a_key_and_groups_match(docs):
     rng = np.random.default_rng(3)
     one = rng.integers(0, 2**64, 400, dtype=np.uint64)
