@@ -37,13 +37,23 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@lru_cache(maxsize=2)
+def load_library(tokenizer_file: bytes) -> Callable[[str], int]:
+    """A function that counts a text's tokens with the tokenizers library."""
+    tokenizer = Tokenizer.from_str(tokenizer_file.decode())
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+
+
 @lru_cache(maxsize=2)
 def load_counter(tokenizer_file: bytes) -> Callable[[str], int]:
     """A function that counts a text's tokens as the tokenizer file defines them.
 
     A plain byte-level BPE whose merges stand in id order is run by tiktoken,
-    which gives the same tokens several times faster; any other file is run
-    by the tokenizers library.
+    which gives the same tokens several times faster.  Any other file is run
+    by the tokenizers library, and so is a text that tiktoken can't split: it
+    gives up on about a million white-space characters in a row.
     """
     spec = json.loads(tokenizer_file)
     model, split = spec["model"], spec.get("pre_tokenizer") or {}
@@ -61,10 +71,7 @@ def load_counter(tokenizer_file: bytes) -> Callable[[str], int]:
         ids = [model["vocab"][a + b] for a, b in pairs]
         plain = ids == sorted(ids)
     if not plain:
-        tokenizer = Tokenizer.from_str(tokenizer_file.decode())
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+        return load_library(tokenizer_file)
     to_byte = byte_characters()
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {
@@ -75,7 +82,14 @@ def load_counter(tokenizer_file: bytes) -> Callable[[str], int]:
     encoding = tiktoken.Encoding(
         "byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special
     )
-    return lambda text: len(encoding.encode(text, allowed_special="all"))
+
+    def count(text: str) -> int:
+        try:
+            return len(encoding.encode(text, allowed_special="all"))
+        except ValueError:
+            return load_library(tokenizer_file)(text)
+
+    return count
 
 
 def read_cache(df: DataFrame, cache: str, version: str) -> DataFrame | None:

@@ -193,6 +193,15 @@ def test_token_counts_match_the_library_and_are_cached(spark, docs, scratch):
         assert stored.count() == len({t or "" for t in made_texts()})
 
 
+def test_very_long_white_space_is_counted(spark, scratch):
+    file = byte_bpe.read_tokenizer("byte_bpe_50k.json")
+    library = Tokenizer.from_str(file.decode())
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 1_100_000, "a b"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = token_cache.count_tokens(df, "text", file, f"{scratch}/counts").collect()
+    assert {r.text: r.n_tokens for r in rows} == {t: len(library.encode(t)) for t in texts}
+
+
 def test_boundaries_are_the_best_ones():
     rng = random.Random(5)
     for _ in range(100):
