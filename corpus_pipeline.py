@@ -33,10 +33,20 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = group_near_duplicates(docs, "doc_id", "text", shingle=3, distance=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each near-duplicate group.
+
+    A document without an id stays if no other of its group has one; of several, one stays.
+    """
+    rows = write_once(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered_texts")
+    groups = group_near_duplicates(rows, "row_id", "text", shingle=3, distance=3)
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
+    first = (
+        groups.join(rows.select("row_id", "doc_id"), "row_id")
+        .groupBy("component_id")
+        .agg(F.min(rank).alias("first"))
+        .select("first.row_id")
+    )
+    return rows.join(first, "row_id", "left_semi").select(docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

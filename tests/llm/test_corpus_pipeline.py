@@ -21,3 +21,13 @@ def test_exact_copies_leave_no_scraps(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     left = corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()
     assert sorted(map(tuple, left)) == rows[: len(texts)]
+
+
+def test_documents_without_an_id_stay_unless_they_repeat_another(spark):
+    words = map("w{}".format, itertools.count())
+    a, b, c, d = (made_text(words, 9) for _ in range(4))
+    rows = [(None, a), (7, b), (None, b), (None, c), (None, c), (3, d), (2, d)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], SCHEMA)
+    left = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in left} == {(None, a), (7, b), (None, c), (2, d)}
+    assert len(left) == 4
