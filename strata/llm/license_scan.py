@@ -1,9 +1,10 @@
 """Licence notices found in documents, word for word and by similarity.
 
 Fixed phrases are located exactly.  Notices that were reworded, reordered or
-partly cut are found by a set-similarity join between text blocks (lines) and
-licence templates: a template is contained in a block if nearly all of its
-distinct words stand there.  Words are ordered by how many blocks hold them,
+partly cut are found by a set-similarity join between text blocks and licence
+templates: a template is contained in a block if nearly all of its distinct
+words stand there.  Blocks are overlapping windows of words, wide enough that
+one holds the whole notice however it is wrapped, and lines that are longer.  Words are ordered by how many blocks hold them,
 rarest first, over the whole input.  If a block holds ``need`` of a template's
 ``m`` words, the two must already share a word among the first
 ``m - need + 1`` words of the template and the first ``b - need + 1`` of the
@@ -15,7 +16,7 @@ threshold is lost.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,20 +36,38 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Notices that common licences ask for, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, "
-    "are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "Licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "Licensed under the GNU General Public License, version 3",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose "
-    "with or without fee is hereby granted",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
+# Notices that common licences ask for, by SPDX identifier or family.
+TEMPLATES = (
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    (
+        "BSD",
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met",
+    ),
+    ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    (
+        "GPL",
+        "This program is free software: you can redistribute it and/or modify it under the "
+        "terms of the GNU General Public License as published by the Free Software Foundation",
+    ),
+    ("GPL-3.0", "Licensed under the GNU General Public License, version 3"),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose "
+        "with or without fee is hereby granted",
+    ),
+    ("MIT", "Released under the MIT License"),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        'software and associated documentation files (the "Software"), to deal in the '
+        "Software without restriction, including without limitation the rights to use, copy, "
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+    ),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+)
 
 
 def lower_words(text: Column) -> Column:
@@ -79,36 +98,60 @@ def phrase_places(text: Column, phrases: list[str]) -> Column:
 
 
 def contained_templates(
-    df: DataFrame, text: str, templates: Mapping[str, str], threshold: float
+    df: DataFrame, text: str, templates: Sequence[tuple[str, str]], threshold: float
 ) -> DataFrame:
-    """Templates contained in a line of a text: ``(text_key, label, containment)``.
+    """Templates contained in a block of a text: ``(text_key, label, containment)``.
 
     ``text_key`` is the text's hash from :func:`text_key`.
     """
     spark = df.sparkSession
-    rows = [(label, notice) for label, notice in templates.items()]
-    notices = spark.createDataFrame(rows, "label string, notice string").select(
-        "label", F.array_distinct(lower_words(F.col("notice"))).alias("words")
+    notices = spark.createDataFrame(list(templates), "label string, notice string").select(
+        "label", lower_words(F.col("notice")).alias("words")
     )
     # The templates' words are few: they come from the parameter, not from the data.
-    words_of = {r["label"]: r["words"] for r in notices.collect() if r["words"]}
-    need = {label: max(1, math.ceil(threshold * len(w) - 1e-9)) for label, w in words_of.items()}
-    vocabulary = sorted(set().union(*words_of.values()))
-    least = min(need.values(), default=1)
-
-    # A word outside all templates can't count towards any overlap.  lower() is faster than
-    # translate() and, the Kelvin sign apart, gives the same words in ASCII letters.
-    line = F.explode(F.split(F.lower(F.replace("content", F.lit("\u212a"), F.lit("\xe9"))), "\n"))
-    blocks = (
-        df.select(F.coalesce(F.col(text), F.lit("")).alias("content"))
-        .select(text_key("content").alias("text_key"), line.alias("line"))
-        .select(
-            "text_key",
-            F.array_intersect(
-                pieces(F.col("line"), NO_WORD), F.array(*[F.lit(w) for w in vocabulary])
-            ).alias("words"),
-        )
-        .where(F.size("words") >= least)
+    known = [
+        # A notice may have a quarter more words than its template.
+        (r["label"], set(r["words"]), max(16, 1 << (len(r["words"]) * 5 // 4).bit_length()))
+        for r in notices.collect()
+        if r["words"]
+    ]
+
+    if not known:
+        return df.select(text_key(text).alias("text_key"), F.lit("").alias("label"), F.lit(0.0).alias("containment")).limit(0)
+
+    def need(words: set[str]) -> int:
+        return max(1, math.ceil(threshold * len(words) - 1e-9))
+
+    vocabulary = sorted(set().union(*(words for _, words, _ in known)))
+    least = {span: min(need(w) for _, w, s in known if s == span) for _, _, span in known}
+
+    def blocks_of(words: Column, lines: Column, span: int) -> Column:
+        """Windows of ``2 * span`` words at every ``span``-th word, and lines of over ``span`` words."""
+        # A word outside all templates of this width can't count towards any overlap.
+        own = sorted(set().union(*(w for _, w, s in known if s == span)))
+
+        def block(part: Column) -> Column:
+            return F.struct(
+                F.lit(span).alias("span"),
+                F.lit(least[span]).alias("least"),
+                F.array_intersect(part, F.array(*[F.lit(w) for w in own])).alias("words"),
+            )
+
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(span))
+        windows = F.transform(starts, lambda i: block(F.slice(words, i, 2 * span)))
+        long = F.transform(F.filter(lines, lambda x: F.size(x) > span), block)
+        return F.filter(F.concat(windows, long), lambda x: F.size(x["words"]) >= x["least"])
+
+    def all_blocks(lines: Column) -> Column:
+        return bind(F.flatten(lines), lambda w: F.concat(*[blocks_of(w, lines, s) for s in least]))
+
+    # lower() is faster than translate() and, the Kelvin sign apart, gives the same words in
+    # ASCII letters.
+    lowered = F.lower(F.replace("content", F.lit("\u212a"), F.lit("\xe9")))
+    lines = F.transform(F.split(lowered, "\n"), lambda x: pieces(x, NO_WORD))
+    blocks = df.select(F.coalesce(F.col(text), F.lit("")).alias("content")).select(
+        text_key("content").alias("text_key"),
+        F.inline(bind(lines, all_blocks)),
     )
     blocks = write_once(blocks, "license_blocks")
     frequency = {
@@ -118,23 +161,21 @@ def contained_templates(
     order = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
     place = {w: i for i, w in enumerate(order)}
     prefixes = [
-        (label, sorted(words, key=place.get), i, word, need[label])
-        for label, words in words_of.items()
-        for i, word in enumerate(sorted(words, key=place.get)[: len(words) - need[label] + 1])
+        (label, sorted(words, key=place.get), i, word, need(words), span)
+        for label, words, span in known
+        for i, word in enumerate(sorted(words, key=place.get)[: len(words) - need(words) + 1])
     ]
     wanted = spark.createDataFrame(
-        prefixes, "label string, template array<string>, i int, word string, need int"
-    )
-    ordered = blocks.select(
-        "text_key", F.array_intersect(F.array(*[F.lit(w) for w in order]), "words").alias("words")
+        prefixes, "label string, template array<string>, i int, word string, need int, span int"
     )
+    ordered = blocks.withColumn("words", F.array_intersect(F.array(*[F.lit(w) for w in order]), "words"))
     heads = ordered.select(
-        "text_key", "words", F.posexplode(F.slice("words", 1, F.size("words") - (least - 1)))
+        "text_key", "span", "words", F.posexplode(F.slice("words", F.lit(1), F.size("words") - F.col("least") + 1))
     ).withColumnsRenamed({"pos": "j", "col": "word"})
     size, rest = F.size("words"), F.least(F.size("template") - F.col("i"), F.size("words") - F.col("j"))
     overlap = F.size(F.array_intersect("words", "template"))
     return (
-        heads.join(F.broadcast(wanted), "word")
+        heads.join(F.broadcast(wanted), ["span", "word"])
         .where((size >= F.col("need")) & (rest >= F.col("need")))
         .withColumn("overlap", overlap)
         .where(F.col("overlap") >= F.col("need"))
@@ -151,7 +192,7 @@ def scan_licenses(
     df: DataFrame,
     text: str,
     phrases: Mapping[str, str] = PHRASES,
-    templates: Mapping[str, str] = TEMPLATES,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
     threshold: float = 0.9,
 ) -> DataFrame:
     """Add the licence findings of column ``text`` to every row.
@@ -161,7 +202,7 @@ def scan_licenses(
     long; ``base_labels`` holds the labels of the phrases and ``labels`` also
     those of contained templates, distinct, sorted and comma-joined.
     ``score`` is 1 where a phrase stands, else the largest share of a
-    template's words found in one line, if it reaches ``threshold``, else 0.
+    template's words found in one block, if it reaches ``threshold``, else 0.
     A NULL text counts as empty.  Input columns of these names are replaced.
     """
     added = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")

@@ -8,6 +8,7 @@ import itertools
 import math
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 
 from strata.llm import byte_bpe, context_mixing, length_buckets, sharding, simhash_golay, token_cache
 from strata.llm.context_mixing import score_texts
-from strata.llm.license_scan import scan_licenses
+from strata.llm.license_scan import TEMPLATES, scan_licenses
 from strata.llm.line_dedup import drop_shared_lines
 from strata.llm.quality_cascade import STATISTICS, judge_texts, text_statistics
 
@@ -130,6 +131,18 @@ def test_reordered_notice_is_contained(docs):
     assert found == ["GPL-3.0,gpl"]
 
 
+def test_notices_are_found_however_they_are_wrapped(spark):
+    """Every notice in comment lines of several widths, between made-up words."""
+    cases = [
+        (label, "\n".join(["/* " + "x y " * before, *(f" * {x}" for x in textwrap.wrap(notice, width)), " */ z"]))
+        for label, notice in TEMPLATES
+        for width, before in ((30, 3), (70, 12), (80, 40), (2000, 0))
+    ]
+    rows = scan_licenses(spark.createDataFrame(cases, "label string, text string"), "text").collect()
+    assert [r.text for r in rows if r.label not in r.labels.split(",")] == []
+    assert {"MIT", "BSD", "ISC", "MPL-2.0"} <= {r.label for r in rows}
+
+
 def test_shared_passages_stay_in_their_first_document_only(docs):
     rows = {r.doc_id: r for r in drop_shared_lines(docs, "doc_id", "text").collect()}
     texts = made_texts()
