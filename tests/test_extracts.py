@@ -6,7 +6,7 @@ import pytest
 
 from strata.jobs import incremental as jobs
 from strata.plans import incremental_sql
-from strata.sources import extracts_sql
+from strata.sources import extracts, extracts_sql
 from tests.oracle import assert_same
 
 CASES = {
@@ -36,3 +36,46 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+# Made up for the test: landed lines whose number or date field ends in a line break.
+FIELDS = "OD1,P1,{customer},20250101,20250102,20250103,10,1,10"
+BREAKS = {
+    FIELDS.format(customer="1"): None,
+    FIELDS.format(customer="1") + "\r": None,
+    FIELDS.format(customer="1") + "\r\r": "type",
+    FIELDS.format(customer="1\r"): "type",
+    FIELDS.format(customer="1\n"): "type",
+    FIELDS.format(customer="-1"): None,
+    FIELDS.format(customer="+1"): "type",
+    FIELDS.format(customer=" 1"): "type",
+}
+
+
+def test_number_fields_hold_digits_only(spark):
+    rows = [(n, line) for n, line in enumerate(BREAKS, start=2)]
+    lines = spark.createDataFrame(rows, "line_no int, line string").selectExpr(
+        "'crm/sales_details/2025-11-01/batch-1.csv' AS file_name",
+        "line_no",
+        "line",
+        "TIMESTAMP_NTZ'2025-11-02 00:00:00' AS arrived_at",
+    )
+    parsed = extracts.parse_lines(
+        extracts.data_lines(lines, extracts.SALES_PREFIX), extracts.SALES_FIELDS
+    )
+    assert {row["line"]: row["reason"] for row in parsed.collect()} == BREAKS
+
+
+def test_date_fields_hold_dates_only(spark):
+    texts = {"1,K,A,B,M,F,2025-01-31": None, "1,K,A,B,M,F,2025-01-31\r\r": "type"}
+    rows = [(n, line) for n, line in enumerate(texts, start=2)]
+    lines = spark.createDataFrame(rows, "line_no int, line string").selectExpr(
+        "'crm/cust_info/2025-11-01/batch-1.csv' AS file_name",
+        "line_no",
+        "line",
+        "TIMESTAMP_NTZ'2025-11-02 00:00:00' AS arrived_at",
+    )
+    parsed = extracts.parse_lines(
+        extracts.data_lines(lines, extracts.CUSTOMER_PREFIX), extracts.CUSTOMER_FIELDS
+    )
+    assert {row["line"]: row["reason"] for row in parsed.collect()} == texts
