@@ -19,6 +19,7 @@ from strata.llm.quality_cascade import STATISTICS, judge_texts
 from strata.llm.sharding import shard_rows
 from strata.llm.simhash_golay import group_near_duplicates
 from strata.llm.token_cache import count_tokens
+from strata.llm.walsh_clusters import cluster_vectors
 from strata.sources.storage import shared_root
 
 
@@ -105,10 +106,21 @@ def group_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return group_near_duplicates(read_documents(spark, source_dir), "doc_id", "text")
 
 
+def read_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Id and vector of every embedding."""
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/embeddings.parquet").select(
+        "vec_id", "embedding"
+    )
+
+
 def link_similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate group of every embedding, whatever its label."""
-    embeddings = spark.read.parquet(f"{source_dir.rstrip('/')}/embeddings.parquet")
-    return link_close_vectors(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
+    return link_close_vectors(read_embeddings(spark, source_dir), "vec_id", "embedding")
+
+
+def cluster_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 components, around 40 centroids."""
+    return cluster_vectors(read_embeddings(spark, source_dir), "vec_id", "embedding")
 
 
 def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
