@@ -15,6 +15,7 @@ from strata.llm.cover_tree import link_close_vectors
 from strata.llm.length_buckets import pack_by_length
 from strata.llm.license_scan import scan_licenses
 from strata.llm.line_dedup import drop_shared_lines
+from strata.llm.neighbour_graph import nearest_neighbours
 from strata.llm.quality_cascade import STATISTICS, judge_texts
 from strata.llm.sharding import shard_rows
 from strata.llm.simhash_golay import group_near_duplicates
@@ -118,6 +119,12 @@ def link_similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return link_close_vectors(read_embeddings(spark, source_dir), "vec_id", "embedding")
 
 
+def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    embeddings = read_embeddings(spark, source_dir)
+    return nearest_neighbours(embeddings, "vec_id", "embedding", F.col("vec_id") % 100 == 0)
+
+
 def cluster_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cluster of every embedding of 64 components, around 40 centroids."""
     return cluster_vectors(read_embeddings(spark, source_dir), "vec_id", "embedding")
