@@ -1,25 +1,27 @@
 """Gap-free surrogate keys that do not funnel a table through one task.
 
-``row_number()`` over a window without ``PARTITION BY`` numbers rows 1..N
-but plans a single partition, which a dimension of hundreds of millions of
-rows cannot afford, and ``monotonically_increasing_id`` alone leaves gaps.
-Instead the rows are range-partitioned on the ordering (Spark samples the
-keys, so a hot value of the first column is split by the later ones), each
-partition is sorted locally, and a row's key is its position inside its
-partition plus the number of rows in all earlier partitions.  The per-partition
-counts form a table with one row per partition, so broadcasting it is safe.
+``row_number()`` over a window without ``PARTITION BY`` numbers rows 1..N, but sorts
+the whole table in one task.  Here rows are numbered inside ordered buckets of the
+first order column, and a row's key is its number plus the rows in all earlier
+buckets.  Those counts are themselves added up bucket by bucket, then group of
+buckets by group of buckets, so no task sees more than the counts of one group.
+
+A bucket is a function of the value alone.  So the rows and the counts always agree
+on it, and the numbering is a plain query that a view can hold as text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
-from strata.sources.storage import write_once
-
-_POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+# Bucket of a value and group of a bucket.  Both keep the order, with NULL first.
+# Numbers: 4,096 neighbouring values, and 2^26 buckets.  Text: its first four characters, and one.
+NUMBER_BUCKETS = ("coalesce(shiftright(CAST({} AS BIGINT), 12), -2251799813685249)", "shiftright({}, 26)")
+TEXT_BUCKETS = ("coalesce(concat('-', left({}, 4)), '')", "left({}, 2)")
 
 
 def sort_order(cols: Sequence[str | Column]) -> list[Column]:
@@ -27,39 +29,41 @@ def sort_order(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
-def add_surrogate_key(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    name: str,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Number the rows 1..N in ``order`` and put the key first.
+def numbering_sql(
+    rows: str, order: Sequence[str], name: str, buckets: tuple[str, str] = NUMBER_BUCKETS
+) -> str:
+    """A query that puts ``name``, the place 1..N in ``order``, before the columns of ``rows``.
 
-    ``order`` should be a total order over the output columns (all of them,
-    key columns first) so that equal keys can only go to identical rows and a
-    recomputed partition numbers its rows the same way.
+    ``rows`` is a query, or the name of a table or view.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_exprs = sort_order(order)
-    rid = F.monotonically_increasing_id()
-    sorted_rows = df.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
-    # Written once: counts taken from a second run of the plan could see other range bounds.
-    numbered = write_once(
-        sorted_rows.withColumn("_sk_rid", rid).withColumn(
-            "_sk_part", F.shiftright("_sk_rid", _POS_BITS).cast("int")
-        ),
-        "surrogate_keys",
-    )
-    counts = numbered.groupBy("_sk_part").agg(F.count(F.lit(1)).alias("_sk_rows"))
-    # One row per partition: a single-partition window over it is cheap.
-    before = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_sk_part", F.coalesce(F.sum("_sk_rows").over(before), F.lit(0)).alias("_sk_offset")
-    )
+    bucket, group = buckets[0].format(f"`{order[0]}`"), buckets[1].format("sk_bucket")
+    ascending = ", ".join(f"`{c}` ASC NULLS FIRST" for c in order)
+    return f"""
+WITH sk_rows AS (SELECT *, {bucket} AS sk_bucket FROM {rows}),
+sk_counts AS (
+  SELECT sk_bucket, {group} AS sk_group, count(*) AS sk_n FROM sk_rows GROUP BY sk_bucket),
+sk_groups AS (
+  SELECT sk_group, sum(sk_n) OVER (ORDER BY sk_group ROWS UNBOUNDED PRECEDING) - sk_n AS sk_before
+  FROM (SELECT sk_group, sum(sk_n) AS sk_n FROM sk_counts GROUP BY sk_group)),
+sk_offsets AS (
+  SELECT sk_bucket AS sk_at, sk_before - sk_n
+           + sum(sk_n) OVER (PARTITION BY sk_group ORDER BY sk_bucket ROWS UNBOUNDED PRECEDING)
+         AS sk_offset
+  FROM sk_counts JOIN sk_groups USING (sk_group))
+SELECT sk_offset + row_number() OVER (PARTITION BY sk_bucket ORDER BY {ascending}) AS `{name}`,
+       * EXCEPT (sk_bucket, sk_at, sk_offset)
+FROM sk_rows JOIN sk_offsets ON sk_bucket = sk_at"""
+
 
-    key = (
-        F.col("_sk_offset") + F.col("_sk_rid").bitwiseAND((1 << _POS_BITS) - 1) + F.lit(1)
-    ).cast("long")
-    out = numbered.join(F.broadcast(offsets), "_sk_part", "left")
-    return out.select(key.alias(name), *[F.col(c) for c in df.columns])
+def add_surrogate_key(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows 1..N in ascending ``order`` (NULLs first) and put the key first.
+
+    ``order`` should be a total order over the output columns (all of them, key
+    columns first) so that equal keys can only go to identical rows.  Its first
+    column is a whole number or text.  Nothing runs before the result is read.
+    """
+    kind = df.schema[order[0]].dataType
+    if not isinstance(kind, (IntegralType, StringType)):
+        raise TypeError(f"{order[0]} is neither a whole number nor text")
+    buckets = TEXT_BUCKETS if isinstance(kind, StringType) else NUMBER_BUCKETS
+    return df.sparkSession.sql(numbering_sql("{df}", order, name, buckets), df=df)

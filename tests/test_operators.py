@@ -18,8 +18,9 @@ from strata.plans import silver
 def test_surrogate_keys_are_one_to_n_in_order(spark, partitions):
     rows = [(k % 7 - 3 if k % 5 else None, f"v{k % 4}") for k in range(500)]
     rows += [(None, None), (2, "v1"), (2, "v1")]  # repeated and all-NULL rows
-    df = spark.createDataFrame(rows, "a INT, b STRING")
-    keyed = add_surrogate_key(df, ["a", "b"], "sk", num_partitions=partitions)
+    rows += [(9, f"hot{k}") for k in range(300)] + [(k * 40_000_000, "") for k in range(-50, 50)]
+    df = spark.createDataFrame(rows, "a INT, b STRING").repartition(partitions)
+    keyed = add_surrogate_key(df, ["a", "b"], "sk")
     got = [(r.sk, r.a, r.b) for r in keyed.orderBy("sk").collect()]
     assert [k for k, _, _ in got] == list(range(1, len(rows) + 1))
     w = Window.orderBy(F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first())
@@ -27,6 +28,27 @@ def test_surrogate_keys_are_one_to_n_in_order(spark, partitions):
     assert [(r.a, r.b) for r in want] == [(a, b) for _, a, b in got]
 
 
+def test_surrogate_keys_of_large_numbers_and_text(spark):
+    numbers = [2**63 - 1, -(2**63), None, 0, -1, 2**40, 2**40 + 1, -(2**50)]
+    texts = ["b", None, "", "abcd2", "abcd10", "é", "ab", "a"]
+    for values, kind in ((numbers, "LONG"), (texts, "STRING")):
+        df = spark.createDataFrame([(v,) for v in values], f"a {kind}")
+        got = [r.a for r in add_surrogate_key(df, ["a"], "sk").orderBy("sk").collect()]
+        assert got == [None, *sorted(v for v in values if v is not None)]
+
+
+def test_building_a_dimension_runs_nothing(spark, sf0001, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from strata.jobs import warehouse
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("a write was started")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", refuse)
+    assert warehouse.dim_customers(spark, sf0001).columns[0] == "customer_key"
+
+
 def test_surrogate_keys_on_empty_input(spark):
     df = spark.createDataFrame([], "a INT")
     assert add_surrogate_key(df, ["a"], "sk").count() == 0
@@ -107,7 +129,7 @@ def test_surrogate_keys_do_not_depend_on_exchange_reuse(spark):
     spark.conf.set(reuse, "false")
     spark.conf.set(sample, "2")
     try:
-        keyed = add_surrogate_key(spark.range(5000).toDF("a"), ["a"], "sk", num_partitions=16)
+        keyed = add_surrogate_key(spark.range(5000).toDF("a").repartition(16), ["a"], "sk")
         assert [r.sk for r in keyed.orderBy("a").collect()] == list(range(1, 5001))
     finally:
         spark.conf.unset(reuse)
