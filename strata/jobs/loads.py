@@ -2,8 +2,8 @@
 
 The warehouse lives in a :class:`strata.sources.storage.TableStore`:
 ``bronze/<table>`` and ``silver/<table>`` are stored tables, each replaced
-atomically by a load; gold is published as views recomputed from the
-current silver tables on every read; check results are stored under
+atomically by a load; gold is published as catalog views recomputed from the
+newest silver rows on every read; check results are stored under
 ``checks/<check>``; every load appends to the load log.
 
 Each load reports one row per table (layer, table, status, rows, rejected
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from strata.jobs import incremental
 from strata.plans import gold, quality
 from strata.plans.clock import DEFAULT_AS_OF, AsOf
+from strata.plans.gold_views import GOLD_VIEWS
 from strata.plans.model import RAW_TABLES, SILVER_BUILDERS, SalesWarehouse
 from strata.plans.reports import order_month
 from strata.sources.csv import read_csv, reject_reason, split_rejects
@@ -104,11 +105,14 @@ class StoredWarehouse:
         silver = {name: self.silver(name) for name in RAW_TABLES}
         return SalesWarehouse(self.bronze, self.as_of, silver_tables=silver)
 
-    def publish(self, layer: str, name: str, df: DataFrame) -> None:
-        df.createOrReplaceTempView(self.view_name(layer, name))
+    def publish(self, layer: str, name: str, query: str | None = None) -> None:
+        """Define the view of a table in the catalog, for every session.
 
-    def gold_is_published(self) -> bool:
-        return self.spark.catalog.tableExists(self.view_name("gold", "fact_sales"))
+        It holds ``query`` as text, by default one for the newest committed rows
+        of the stored table, so it never has to follow a load.
+        """
+        query = query or self.store.current_rows_sql(f"{layer}/{name}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(layer, name)} AS {query}")
 
     def load_log(self) -> DataFrame:
         """One row per load run and table attempted, failed ones with their error."""
@@ -178,7 +182,7 @@ def declare_tables(wh: StoredWarehouse, reset: bool = False) -> DataFrame:
                     df = wh.spark.createDataFrame([], schema)
                 wh.store.replace(table, df)
             stored = wh.store.read(table)
-            wh.publish(layer, name, stored)
+            wh.publish(layer, name)
             rows = wh.store.last_commit(table)["row_count"]
             columns += [
                 (layer, name, i, column, kind, rows)
@@ -245,7 +249,7 @@ def load_bronze(
         if rejected > max_rejects:
             raise ValueError(f"{rejected} rejected lines (max {max_rejects})")
         wh.store.commit(f"bronze/{name}", staged)
-        wh.publish("bronze", name, wh.store.read(f"bronze/{name}"))
+        wh.publish("bronze", name)
         return staged.row_count, rejected
 
     return _load_tables(wh, "bronze", load, run_no)
@@ -259,20 +263,17 @@ def load_silver(wh: StoredWarehouse, run_no: int | None = None) -> DataFrame:
 
     Rows are counted while written.  A table whose build fails (for
     example an impossible eight-digit sales date) is logged as failed, the
-    log is stored, and the load raises.  Gold views that are published
-    already show the new tables.
+    log is stored, and the load raises.  Gold views show each new table on
+    their next read.
     """
     source = wh.source()
 
     def load(name: str) -> tuple[int, int]:
         _, rows = wh.store.replace(f"silver/{name}", source.silver(name))
-        wh.publish("silver", name, wh.store.read(f"silver/{name}"))
+        wh.publish("silver", name)
         return rows, 0
 
-    report = _load_tables(wh, "silver", load, run_no)
-    if wh.gold_is_published():
-        publish_views(wh)
-    return report
+    return _load_tables(wh, "silver", load, run_no)
 
 
 def load_layers(wh: StoredWarehouse, csv_dir: str) -> DataFrame:
@@ -296,49 +297,35 @@ def apply_landed_files(wh: StoredWarehouse, lines: DataFrame) -> None:
         store.replace(state, incremental.customer_state(wh.bronze("crm_cust_info")))
     incremental.apply_customer_deltas(store, lines, state)
     source = wh.source()
-    changed = False
     for name, origin in (
         ("crm_sales_details", "bronze/crm_sales_details"),
         ("crm_cust_info", state),
     ):
-        if incremental.derive(
-            store, f"silver/{name}", origin, lambda name=name: source.silver(name)
-        ):
-            wh.publish("silver", name, wh.silver(name))
-            changed = True
-    if changed and wh.gold_is_published():
-        publish_views(wh)
+        incremental.derive(store, f"silver/{name}", origin, lambda name=name: source.silver(name))
 
 
 # ---- gold ---------------------------------------------------------------------
 
 
-def gold_objects(wh: StoredWarehouse) -> dict[str, DataFrame]:
-    model = wh.model()
-    return {
-        "dim_customers": model.dim_customers,
-        "dim_products": model.dim_products,
-        "fact_sales": model.fact_sales,
-    }
-
-
 def publish_views(wh: StoredWarehouse) -> None:
-    """Point the three gold views at the current silver tables."""
-    for name, df in gold_objects(wh).items():
-        wh.publish("gold", name, df)
+    """Define the dimensions and the fact as views over the silver views."""
+    names = {name: wh.view_name("silver", name) for name in RAW_TABLES}
+    for name in RAW_TABLES:
+        wh.publish("silver", name)
+    for name, query in GOLD_VIEWS.items():
+        wh.publish("gold", name, query.format(**names))
+        names[name] = wh.view_name("gold", name)
 
 
 def publish_gold(wh: StoredWarehouse) -> DataFrame:
-    """Publish the dimensions and the fact as views over the current silver tables.
+    """Publish the dimensions and the fact as views over the silver tables.
 
-    Once they are published, every silver load points the views at its new
-    tables, so the next read shows them.  Reports the rows each view returns.
+    The views stand in the catalog, where every session finds them, and each
+    read computes them from the silver rows committed last, by whichever run.
+    Reports the rows each view returns.
     """
     publish_views(wh)
-    rows = [
-        (name, wh.spark.table(wh.view_name("gold", name)).count())
-        for name in ("dim_customers", "dim_products", "fact_sales")
-    ]
+    rows = [(name, wh.spark.table(wh.view_name("gold", name)).count()) for name in GOLD_VIEWS]
     return wh.spark.createDataFrame(rows, "object_name STRING, row_count BIGINT")
 
 
@@ -436,7 +423,7 @@ def store_gold(wh: StoredWarehouse) -> DataFrame:
     fact = fact.hint("rebalance", "order_month")
     wh.store.replace("gold/fact_sales", fact, partition_by=["order_month"])
     stored = wh.store.read("gold/fact_sales")
-    wh.publish("gold", "fact_sales", stored)
+    wh.publish("gold", "fact_sales")
     return stored
 
 

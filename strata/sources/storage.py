@@ -2,8 +2,8 @@
 
 A stored table is a folder of immutable copies plus a commit log::
 
-    <root>/<table>/data/<version>-<id>/part-*.parquet   one folder per write
-    <root>/<table>/commits/part-*.parquet               one row per committed version
+    <root>/<table>/data/folder=v<version>-<id>/part-*.parquet   one folder per write
+    <root>/<table>/commits/part-*.parquet                       one row per committed version
 
 A write puts the new rows into a folder of its own and only then appends one
 commit row that names the folder.  Readers take the newest committed version,
@@ -120,7 +120,22 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         schema = StructType.fromJson(json.loads(commit["schema_json"]))
         return self.spark.read.schema(schema).parquet(
-            f"{self._table(name)}/data/{commit['folder']}"
+            f"{self._table(name)}/data/folder={commit['folder']}"
+        )
+
+    def current_rows_sql(self, name: str) -> str:
+        """A query for the rows of the version of ``name`` that is newest when it runs.
+
+        The folder is looked up in the commit log as a partition, so only the
+        files of that version are read.  The table must have been committed.
+        """
+        table = self._table(name)
+        columns = ", ".join(
+            f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in self.read(name).dtypes
+        )
+        return (
+            f"SELECT {columns} FROM parquet.`{table}/data` "
+            f"WHERE folder = (SELECT max_by(folder, version) FROM parquet.`{table}/commits`)"
         )
 
     def stage(
@@ -136,13 +151,13 @@ class TableStore:
         """
         current = self.version(name)
         version = 1 if current is None else current + 1
-        folder = f"{version}-{uuid.uuid4().hex[:12]}"
+        folder = f"v{version}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"rows_{name}_{folder}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         self._written[name].add(folder)
-        writer.parquet(f"{self._table(name)}/data/{folder}")
+        writer.parquet(f"{self._table(name)}/data/folder={folder}")
         return Staged(version, int(obs.get["rows"]), df.schema.json(), folder)
 
     def commit(self, name: str, staged: Staged) -> None:
@@ -196,7 +211,7 @@ class TableStore:
         data = f"{self._table(name)}/data"
         freed = 0
         for folder in sorted(self._written[name] - {current}):
-            fs, path = self._locate(f"{data}/{folder}")
+            fs, path = self._locate(f"{data}/folder={folder}")
             if fs.exists(path):
                 freed += fs.getContentSummary(path).getLength()
                 fs.delete(path, True)

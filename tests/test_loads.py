@@ -107,6 +107,24 @@ def test_gold_views_show_a_later_silver_load(spark, sf001, scratch):
     assert 0 < spark.table("follow_gold_fact_sales").count() < before
 
 
+def test_gold_views_show_a_commit_of_another_run_in_any_session(spark, sf0001, scratch):
+    wh = loads.StoredWarehouse(spark, scratch, prefix="shared", raw_dir=sf0001)
+    loads.load_silver(wh)
+    loads.publish_gold(wh)
+    model = wh.model()
+    for name in ("dim_customers", "dim_products", "fact_sales"):
+        assert _rows(spark.table(f"shared_gold_{name}")) == _rows(getattr(model, name))
+    other = TableStore(spark, scratch)
+    sales = other.read("silver/crm_sales_details")
+    other.stage("silver/crm_sales_details", sales.limit(1))  # never committed, so never seen
+    other.replace("silver/crm_sales_details", sales.unionByName(sales.limit(50)))
+    fact = spark.newSession().table("shared_gold_fact_sales")
+    assert fact.count() >= model.fact_sales.count() + 50
+    assert _rows(fact) == _rows(wh.model().fact_sales)
+    plan = spark.table("shared_silver_crm_sales_details")._jdf.queryExecution().executedPlan()
+    assert "PartitionFilters: [isnotnull(folder" in plan.toString()
+
+
 def test_superseded_copies_go_and_others_stay(spark, scratch):
     earlier = TableStore(spark, scratch)
     earlier.replace("t", spark.range(3))
