@@ -364,7 +364,7 @@ GOLD_CHECKS: list[tuple[str, CheckFn]] = [
     ("dq_dim_customer_key", lambda m: quality.dq_dim_customer_key(m.dim_customers)),
     ("dq_dim_product_key", lambda m: quality.dq_dim_product_key(m.dim_products)),
     ("dq_fact_orphans",
-     lambda m: quality.dq_fact_orphans(m.fact_sales, m.dim_customers, m.dim_products)),
+     lambda m: quality.dq_fact_orphans(m.silver_sales, m.dim_customers, m.dim_products)),
 ]
 
 

@@ -229,7 +229,7 @@ def dq_dim_product_number_repeats(spark: SparkSession, source_dir: str) -> DataF
 
 def dq_fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return quality.dq_fact_orphans(wh.fact_sales, wh.dim_customers, wh.dim_products)
+    return quality.dq_fact_orphans(wh.silver_sales, wh.dim_customers, wh.dim_products)
 
 
 def dq_fact_row_balance(spark: SparkSession, source_dir: str) -> DataFrame:

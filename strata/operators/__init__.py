@@ -1,13 +1,9 @@
 """Reusable DataFrame operators: they take column names and know no schema."""
 
 from strata.operators.checks import distinct_values, duplicate_keys, violations
-from strata.operators.joins import (
-    find_orphans,
-    lookup,
-    resolve_keys,
-)
+from strata.operators.joins import lookup
 from strata.operators.keys import add_surrogate_key, sort_order
-from strata.operators.projection import current_versions, drop_null_keys, project
+from strata.operators.projection import current_versions, drop_null_keys
 from strata.operators.windows import latest_per_key, validity_ranges
 
 __all__ = [
@@ -16,11 +12,8 @@ __all__ = [
     "distinct_values",
     "drop_null_keys",
     "duplicate_keys",
-    "find_orphans",
     "latest_per_key",
     "lookup",
-    "project",
-    "resolve_keys",
     "sort_order",
     "validity_ranges",
     "violations",

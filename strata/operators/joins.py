@@ -1,11 +1,8 @@
-"""Lookups, surrogate-key resolution and orphan detection."""
+"""Lookups on text and number keys."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from strata.functions.text import match_key
 
@@ -31,44 +28,3 @@ def lookup(
     cond = _key(left, left_key, text) == _key(right, right_key, text)
     return left.join(right, cond, how)
 
-
-def resolve_keys(
-    fact: DataFrame,
-    dims: Sequence[tuple[DataFrame, str, str, str, bool]],
-) -> DataFrame:
-    """Swap business keys for surrogate keys.
-
-    ``dims`` holds ``(dimension, fact_key, natural_key, surrogate, text)``.
-    Each fact row is left-joined to a two-column projection of the
-    dimension, so unmatched rows stay with a NULL surrogate key.
-    """
-    out = fact
-    for i, (dim, fact_key, natural_key, surrogate, text) in enumerate(dims):
-        nk = f"_nk{i}"
-        proj = dim.select(
-            (match_key(natural_key) if text else F.col(natural_key)).alias(nk), F.col(surrogate)
-        )
-        left_key = match_key(out[fact_key]) if text else out[fact_key]
-        out = out.join(proj, left_key == proj[nk], "left").drop(nk)
-    return out
-
-
-def find_orphans(
-    fact: DataFrame,
-    dims: Sequence[tuple[DataFrame, str, str]],
-) -> DataFrame:
-    """Fact rows missing from **any** of the dimensions, with all columns.
-
-    ``dims`` holds ``(dimension, key, prefix)``; the dimension's columns are
-    added with ``prefix``.  Each dimension is left-joined on ``key`` and a row
-    is kept when any side found nothing, so a row missing from two
-    dimensions appears once.
-    """
-    out = fact
-    missing = None
-    for dim, key, prefix in dims:
-        renamed = dim.select([F.col(c).alias(prefix + c) for c in dim.columns])
-        out = out.join(renamed, out[key] == renamed[prefix + key], "left")
-        m = F.col(prefix + key).isNull()
-        missing = m if missing is None else missing | m
-    return out.where(missing)

@@ -1,20 +1,13 @@
-"""Projections and row filters."""
+"""Row filters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select columns under business names: ``{new_name: source column}``."""
-    return df.select(
-        [(F.col(src) if isinstance(src, str) else src).alias(name) for name, src in mapping.items()]
-    )
-
-
 def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Drop rows without a business key (the filter reaches the Parquet scan)."""
     cond = None

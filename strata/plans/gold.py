@@ -85,10 +85,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 
 
 def dim_products_unkeyed(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with their category, before numbering.
-
-    The category lookup is broadcast only after counting it small.
-    """
+    """Current product versions with their category, before numbering."""
     cats = categories.select(
         F.col("id").alias("_k_id"), "cat", "sub_cat", F.col("maintenance").alias("_maint")
     )
@@ -153,6 +150,25 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     )
 
 
+def unmatched_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Fact rows that found no customer or no product, with both dimensions' columns.
+
+    Customer columns start with ``c_``, product columns with ``p_``.  They come
+    from the joins that resolve the fact's keys, so each dimension is joined once.
+    """
+    j = _with_dimensions(sales, products, customers)
+    order_number, *others = _sales_columns(j)
+    orphans = j.where(F.col("customer_key").isNull() | F.col("product_key").isNull())
+    return orphans.select(
+        order_number,
+        "product_key",
+        "customer_key",
+        *others,
+        *[F.col(c).alias(f"c_{c}") for c in customers.columns],
+        *[F.col(c).alias(f"p_{c}") for c in products.columns],
+    )
+
+
 def sales_flat(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Each fact row with every customer and product attribute.
 

@@ -18,10 +18,10 @@ from strata.operators import (
     current_versions,
     distinct_values,
     duplicate_keys,
-    find_orphans,
     violations,
 )
 from strata.plans.clock import DEFAULT_AS_OF, AsOf, as_of_timestamp
+from strata.plans.gold import unmatched_sales
 
 # Earliest plausible birth date.
 OLDEST_BIRTHDATE = "1924-01-01"
@@ -246,9 +246,9 @@ def dq_dim_product_number_repeats(products: DataFrame) -> DataFrame:
     return grouped.where(F.col("duplicate_count") > 1).select("product_number", "duplicate_count")
 
 
-def dq_fact_orphans(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def dq_fact_orphans(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales facts missing their customer or their product, with both dimensions' columns."""
-    return find_orphans(fact, [(customers, "customer_key", "c_"), (products, "product_key", "p_")])
+    return unmatched_sales(sales, products, customers)
 
 
 def dq_fact_row_balance(sales: DataFrame, fact: DataFrame) -> DataFrame:
