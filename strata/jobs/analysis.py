@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import analysis, repurchase
+from strata.plans import analysis, repurchase, reports
 from strata.plans.model import SalesWarehouse
+from strata.sources.storage import write_once
 from strata.sources.tables import read_parquet_table
 
 
@@ -53,3 +54,11 @@ def customer_repurchase_score(spark: SparkSession, source_dir: str) -> DataFrame
     return repurchase.customer_repurchase_score(
         SalesWarehouse.from_parquet(spark, source_dir).silver_sales
     )
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and money scores of every customer with a dated order."""
+    wh = SalesWarehouse.from_parquet(spark, source_dir)
+    report = reports.report_customers(wh.dim_customers, wh.fact_sales)
+    # Written, as each score ranks all customers.
+    return reports.customer_rfm_scores(write_once(report, "customer_report"))

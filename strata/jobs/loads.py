@@ -27,7 +27,7 @@ from strata.plans import gold, quality
 from strata.plans.clock import DEFAULT_AS_OF, AsOf
 from strata.plans.gold_views import GOLD_VIEWS
 from strata.plans.model import RAW_TABLES, SILVER_BUILDERS, SalesWarehouse
-from strata.plans.reports import order_month
+from strata.plans.reports import order_month, report_sales_monthly, restated_months
 from strata.sources.csv import read_csv, reject_reason, split_rejects
 from strata.sources.storage import TableStore, shared_root
 from strata.sources.tables import read_parquet_table, schema_of
@@ -427,6 +427,21 @@ def store_gold(wh: StoredWarehouse) -> DataFrame:
     return stored
 
 
+MONTHLY_REPORT = "gold/report_sales_monthly"
+
+
+def update_monthly_report(wh: StoredWarehouse) -> DataFrame:
+    """Bring the stored monthly sales report up to date with the published fact.
+
+    Returns the months of the old and the new report with their status (see
+    :func:`strata.plans.reports.restated_months`); at first every month is new.
+    """
+    report = report_sales_monthly(wh.spark.table(wh.view_name("gold", "fact_sales")))
+    old = wh.store.read(MONTHLY_REPORT) if wh.store.exists(MONTHLY_REPORT) else report.limit(0)
+    wh.store.replace(MONTHLY_REPORT, report)
+    return restated_months(old, wh.store.read(MONTHLY_REPORT))
+
+
 # ---- runnable jobs over Parquet copies of the raw extracts ---------------------
 
 
@@ -465,3 +480,16 @@ def store_fact_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir, "store_fact_sales")
     load_silver(wh)
     return store_gold(wh)
+
+
+def report_sales_restated_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load and report sales, apply all landed files, and return how the report changed."""
+    wh = StoredWarehouse(
+        spark, shared_root(spark, "report_sales_restated"), "restated", raw_dir=source_dir
+    )
+    wh.store.replace("bronze/crm_sales_details", wh.bronze("crm_sales_details"))
+    load_silver(wh)
+    publish_views(wh)
+    update_monthly_report(wh)
+    apply_landed_files(wh, read_parquet_table(spark, source_dir, "extract_lines"))
+    return update_monthly_report(wh)

@@ -2,7 +2,7 @@
 
 from strata.operators.checks import distinct_values, duplicate_keys, violations
 from strata.operators.joins import lookup
-from strata.operators.keys import add_surrogate_key, sort_order
+from strata.operators.keys import add_surrogate_key, rows_below, sort_order
 from strata.operators.projection import current_versions, drop_null_keys
 from strata.operators.windows import latest_per_key, validity_ranges
 
@@ -14,6 +14,7 @@ __all__ = [
     "duplicate_keys",
     "latest_per_key",
     "lookup",
+    "rows_below",
     "sort_order",
     "validity_ranges",
     "violations",

@@ -24,6 +24,18 @@ NUMBER_BUCKETS = ("coalesce(shiftright(CAST({} AS BIGINT), 12), -225179981368524
 TEXT_BUCKETS = ("coalesce(concat('-', left({}, 4)), '')", "left({}, 2)")
 
 
+# Rows in all buckets before each one, from the rows of every bucket (sk_counts).
+OFFSETS = """
+sk_groups AS (
+  SELECT sk_group, sum(sk_n) OVER (ORDER BY sk_group ROWS UNBOUNDED PRECEDING) - sk_n AS sk_before
+  FROM (SELECT sk_group, sum(sk_n) AS sk_n FROM sk_counts GROUP BY sk_group)),
+sk_offsets AS (
+  SELECT sk_bucket AS sk_at, sk_before - sk_n
+           + sum(sk_n) OVER (PARTITION BY sk_group ORDER BY sk_bucket ROWS UNBOUNDED PRECEDING)
+         AS sk_offset
+  FROM sk_counts JOIN sk_groups USING (sk_group))"""
+
+
 def sort_order(cols: Sequence[str | Column]) -> list[Column]:
     """Ascending, NULLs-first sort expressions for column names (Columns pass through)."""
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
@@ -41,15 +53,7 @@ def numbering_sql(
     return f"""
 WITH sk_rows AS (SELECT *, {bucket} AS sk_bucket FROM {rows}),
 sk_counts AS (
-  SELECT sk_bucket, {group} AS sk_group, count(*) AS sk_n FROM sk_rows GROUP BY sk_bucket),
-sk_groups AS (
-  SELECT sk_group, sum(sk_n) OVER (ORDER BY sk_group ROWS UNBOUNDED PRECEDING) - sk_n AS sk_before
-  FROM (SELECT sk_group, sum(sk_n) AS sk_n FROM sk_counts GROUP BY sk_group)),
-sk_offsets AS (
-  SELECT sk_bucket AS sk_at, sk_before - sk_n
-           + sum(sk_n) OVER (PARTITION BY sk_group ORDER BY sk_bucket ROWS UNBOUNDED PRECEDING)
-         AS sk_offset
-  FROM sk_counts JOIN sk_groups USING (sk_group))
+  SELECT sk_bucket, {group} AS sk_group, count(*) AS sk_n FROM sk_rows GROUP BY sk_bucket),{OFFSETS}
 SELECT sk_offset + row_number() OVER (PARTITION BY sk_bucket ORDER BY {ascending}) AS `{name}`,
        * EXCEPT (sk_bucket, sk_at, sk_offset)
 FROM sk_rows JOIN sk_offsets ON sk_bucket = sk_at"""
@@ -67,3 +71,22 @@ def add_surrogate_key(df: DataFrame, order: Sequence[str], name: str) -> DataFra
         raise TypeError(f"{order[0]} is neither a whole number nor text")
     buckets = TEXT_BUCKETS if isinstance(kind, StringType) else NUMBER_BUCKETS
     return df.sparkSession.sql(numbering_sql("{df}", order, name, buckets), df=df)
+
+
+def rows_below(df: DataFrame, column: str) -> DataFrame:
+    """Every value of the whole-number ``column`` and how many rows of ``df`` have a lower one.
+
+    NULL is the lowest.  Rows are counted by value first, so a value that most
+    rows share costs no more than any other.
+    """
+    bucket, group = NUMBER_BUCKETS[0].format(f"`{column}`"), NUMBER_BUCKETS[1].format("sk_bucket")
+    query = f"""
+WITH sk_rows AS (
+  SELECT `{column}`, {bucket} AS sk_bucket, count(*) AS sk_n FROM {{df}} GROUP BY `{column}`),
+sk_counts AS (
+  SELECT sk_bucket, {group} AS sk_group, sum(sk_n) AS sk_n FROM sk_rows GROUP BY sk_bucket),{OFFSETS}
+SELECT `{column}`, sk_offset - sk_n + sum(sk_n) OVER (
+         PARTITION BY sk_bucket ORDER BY `{column}` ASC NULLS FIRST ROWS UNBOUNDED PRECEDING
+       ) AS rows_below
+FROM sk_rows JOIN sk_offsets ON sk_bucket = sk_at"""
+    return df.sparkSession.sql(query, df=df)

@@ -1,6 +1,6 @@
 """Reference SQL of the sales analyses, in DuckDB dialect."""
 
-from strata.plans.gold_sql import GOLD_CTES
+from strata.plans.gold_sql import GOLD_CTES, REPORT_CUSTOMERS
 from strata.plans.silver_sql import SILVER_CTES
 
 REPORT_CATEGORY_MONTHLY = f"""WITH {GOLD_CTES}
@@ -86,3 +86,14 @@ SELECT number_month,
        count(*) FILTER (date_trunc('month', sls_order_dt) < number_month) / count(*) AS late_share
 FROM issued GROUP BY 1
 """
+
+CUSTOMER_RFM_SCORES = f"""
+SELECT customer_key, customer_id,
+       (1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // count(*) OVER ())::INT
+         AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER ())::INT
+         AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY total_sales NULLS FIRST) - 1) // count(*) OVER ())::INT
+         AS money_score
+FROM ({REPORT_CUSTOMERS}) r WHERE last_order_date IS NOT NULL
+"""

@@ -15,6 +15,7 @@ NAMES = [
     "product_pairs",
     "dq_late_sales_lines",
     "late_sales_share_monthly",
+    "customer_rfm_scores",
 ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs import incremental, loads, warehouse
 from strata.plans.model import RAW_TABLES
+from strata.plans.reports import restated_months
 from strata.sources.storage import TableStore
 from strata.sources.tables import read_parquet_table
 
@@ -202,8 +204,15 @@ def test_landed_files_reach_the_published_fact(spark, scratch):
         rows = spark.table("landed_gold_fact_sales").collect()
         return sorted((r.order_number, r.product_key, r.customer_key, r.sales_amount) for r in rows)
 
+    def restated():
+        rows = loads.update_monthly_report(wh).orderBy("order_month").collect()
+        return [(str(r.order_month), *tuple(r)[1:]) for r in rows]
+
     assert fact() == [("OD1", 1, 1, 10), ("OD2", 1, None, 5)]
+    assert restated() == [("2020-01-01", 15, 3, 2, 1, 2, None, None, "new")]
     loads.apply_landed_files(wh, landed.where("arrived_at < '2025-11-02'"))
+    assert restated() == [("2020-01-01", 25, 5, 2, 2, 2, 15, 2, "restated")]
+    assert restated() == [("2020-01-01", 25, 5, 2, 2, 2, 25, 2, "same")]
     assert fact() == [("OD1", 1, 1, 20), ("OD2", 1, 2, 5)]
     for _ in range(2):
         loads.apply_landed_files(wh, landed)
@@ -216,3 +225,21 @@ def test_landed_files_reach_the_published_fact(spark, scratch):
     assert fact() == [("OD1", 1, 1, 10), ("OD2", 1, None, 5)]
     loads.apply_landed_files(wh, landed)
     assert fact() == [("OD1", 1, 1, 20), ("OD2", 1, 2, 5), ("OD3", 1, 2, 5)]
+
+
+def test_months_that_come_go_and_stay(spark):
+    """Made-up monthly reports."""
+    schema = (
+        "order_month date, total_sales long, total_quantity long, order_count long, "
+        "customer_count long, line_count long"
+    )
+    first, second, third = (dt.date(2025, month, 1) for month in (1, 2, 3))
+    old = [(first, 5, 1, 1, 1, 1), (second, 7, 2, 2, 2, 2), (None, None, 1, 1, 0, 1)]
+    new = [(second, 7, 2, 2, 1, 2), (third, 9, 1, 1, 1, 1), (None, None, 1, 1, 0, 1)]
+    compared = restated_months(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema))
+    assert _rows(compared) == Counter([
+        (first, None, None, 0, 0, 0, 5, 1, "restated"),
+        (second, 7, 2, 2, 1, 2, 7, 2, "restated"),
+        (third, 9, 1, 1, 1, 1, None, None, "new"),
+        (None, None, 1, 1, 0, 1, None, 1, "same"),
+    ])
