@@ -1,33 +1,35 @@
 """Removal of passages that documents share, in runs of whole lines.
 
 Comparing documents line by line would delete short lines that are merely
-common.  Here a line goes only with its neighbours: if it lies in a run of
-lines that stands earlier in the input and is long enough to be a passage.
-Each such passage is made up of its shortest runs that are long enough
-themselves, and these overlap, so comparing all shortest runs finds every
-passage from its first line to its last, wherever it stands.
+common.  Here a line goes only with its neighbours: short runs of lines are
+compared everywhere, and those that stand earlier in the input grow together
+where they overlap or touch.  What they cover goes only if it is long enough to
+be a passage, or is all of the text.  So a passage goes from its first line to
+its last, and a few ordinary lines that two texts happen to share stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.expressions import WORD, bind
 from strata.sources.storage import write_once
 
-LONG_LINE = 25  # words from which a line is a passage by itself
-FEWEST_WORDS = 5  # of a passage of several lines, or of a whole text
+PASSAGE = 25  # words from which repeated lines are a passage
+FEWEST_WORDS = 5  # of a run of lines that is compared, or of a whole text
 BLANK = " \t\n\v\f\r"
 # A line feed before a line with words: blank lines stay with the line above them.
 NEXT_LINE = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\x20\x09-\x0D])"
 
 
 def shortest_runs(text: Column) -> Column:
-    """The shortest passages of ``text``: an array of ``(place, length, hash, check)``.
+    """The runs of lines that are compared: ``(place, length, words, lines, hash, check)``.
 
-    ``place`` and ``length`` count lines with words; the hashes, of 128 bits
-    together, stand for the lines without white space at their ends.
+    ``place`` and ``length`` count lines with words, ``words`` holds the number of
+    words of each line, and ``lines`` is the number of such lines in all of
+    ``text``.  The hashes, of 128 bits together, stand for the lines without white
+    space at their ends.
     """
 
     def fact(line: Column) -> Column:
@@ -39,7 +41,7 @@ def shortest_runs(text: Column) -> Column:
         )
 
     def runs(facts: Column) -> Column:
-        only = F.size(F.filter(facts, lambda x: x["words"] > 0)) == 1
+        lines = F.size(F.filter(facts, lambda x: x["words"] > 0))
 
         def run(i: Column, length: int) -> Column:
             part = [F.get(facts, i + k) for k in range(length)]
@@ -47,13 +49,15 @@ def shortest_runs(text: Column) -> Column:
             found = F.struct(
                 i.alias("place"),
                 F.lit(length).alias("length"),
+                F.array(*[x["words"] for x in part]).alias("words"),
+                lines.alias("lines"),
                 F.xxhash64(*[x["hash"] for x in part]).alias("hash"),
                 F.xxhash64(*[x["check"] for x in part]).alias("check"),
             )
             if length == 1:
                 # A short text of one line is only compared with others of its kind.
                 whole = found.withField("hash", F.xxhash64(F.lit("whole"), part[0]["hash"]))
-                return F.when(words >= LONG_LINE, found).when(only & (words >= FEWEST_WORDS), whole)
+                return F.when(words >= PASSAGE, found).when((lines == 1) & (words >= FEWEST_WORDS), whole)
             enough = (words >= FEWEST_WORDS) & (part[0]["words"] > 0)
             if length > 2:
                 ends = F.greatest(part[0]["words"], part[-1]["words"])
@@ -74,9 +78,9 @@ def drop_shared_lines(df: DataFrame, order: str, text: str) -> DataFrame:
     """Remove from column ``text`` every passage that stands earlier in the input.
 
     "Earlier" is by column ``order``, then by the text's hash and the place in
-    the text.  A passage is a run of two lines or more with ``FEWEST_WORDS``
-    words, or a line of ``LONG_LINE`` words; blank lines don't count and go
-    with the line above them.  The first place of every line stays.  All rows
+    the text.  A passage is a run of lines with ``PASSAGE`` words; blank lines
+    don't count and go with the line above them.  The first place of every
+    passage stays.  All rows
     and columns are kept and ``removed_lines`` (long) is added; a text of
     ``FEWEST_WORDS`` words that stood earlier as a whole becomes empty.  NULL
     texts stay NULL.  Rows equal in both ``order`` and ``text`` count as one
@@ -102,11 +106,25 @@ def drop_shared_lines(df: DataFrame, order: str, text: str) -> DataFrame:
     first = write_once(first, "first_runs")
     # In the text of its first place, a run counts again only where it doesn't overlap itself.
     end = F.struct("first.key", (F.col("first.place") + F.col("length") - 1).alias("place"))
+    repeated = found.join(first, ["hash", "check"]).where(F.struct("key", "place") > end)
+    lines = (
+        repeated.select("key", "place", "lines", F.posexplode("words").alias("next", "words"))
+        .groupBy("key", (F.col("place") + F.col("next")).alias("place"))
+        .agg(F.first("lines").alias("lines"), F.first("words").alias("words"))
+    )
+    # Neighbouring lines are as far from their numbers as from each other.
+    number = F.row_number().over(Window.partitionBy("key").orderBy("place"))
     surplus = (
-        found.join(first, ["hash", "check"])
-        .where(F.struct("key", "place") > end)
+        lines.withColumn("run", F.col("place") - number)
+        .groupBy("key", "run")
+        .agg(
+            F.sum("words").alias("words"),
+            F.first("lines").alias("lines"),
+            F.collect_list("place").alias("places"),
+        )
+        .where((F.col("words") >= PASSAGE) | (F.size("places") == F.col("lines")))
         .groupBy("key")
-        .agg(F.collect_set(F.sequence("place", F.col("place") + F.col("length") - 1)).alias("places"))
+        .agg(F.collect_list("places").alias("places"))
     )
 
     def count(part: Column) -> Column:

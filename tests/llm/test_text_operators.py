@@ -160,14 +160,14 @@ def test_passages_of_short_lines_and_copies_go_as_a_whole(spark):
     def lines(n, k=12):
         return [" ".join(itertools.islice(words, k)) for _ in range(n)]
 
-    common, passages = "all of us say thanks to you", [lines(n) for n in (2, 3, 5, 8, 12)] + [lines(7, 1)]
+    common, passages = "all of us say thanks to you", [lines(n) for n in (3, 4, 5, 8, 12)] + [lines(25, 1)]
     texts, left = [], []
     for passage in passages:
         for _ in range(2):
             own = [*lines(3), common, *lines(1)]
             texts.append("\n".join([*own[:2], *passage, *own[2:]]))
             left.append("\n".join(own) if len(texts) % 2 == 0 else texts[-1])
-    texts += [texts[0], texts[5], "\n".join(lines(1)), f"{lines(1)[0]}\n\n{common}\n", "la la la\n" * 4]
+    texts += [texts[0], texts[5], "\n".join(lines(1)), f"{lines(1)[0]}\n\n{common}\n", "la la la\n" * 40]
     left += ["", "", *texts[-3:-1], "la la la\nla la la"]
     texts += texts[-3:-1]
     left += ["", ""]
@@ -177,6 +177,26 @@ def test_passages_of_short_lines_and_copies_go_as_a_whole(spark):
     assert rows[12].removed_lines == texts[12].count("\n") + 1
 
 
+def test_ordinary_lines_that_texts_share_stay(spark):
+    """Made-up functions, letters and short passages just under and at the least length."""
+    words = map("v{}".format, itertools.count())
+
+    def line(k):
+        return " ".join(itertools.islice(words, k))
+
+    area = "def area(w, h):\n    x = w * h\n    return x"
+    cost = "def cost(w, h):\n    x = w * h\n    return x"
+    close = "Kind regards,\nAnn Bo of the example team"
+    short, enough = f"{line(12)}\n{line(12)}", f"{line(12)}\n{line(13)}"
+    texts = [area, cost]
+    for shared in (close, short, enough):
+        texts += [f"{line(9)}\n{shared}\n{line(9)}", f"{line(9)}\n{shared}\n{line(9)}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in drop_shared_lines(df, "doc_id", "text").collect()}
+    assert [rows[i] for i in range(7)] == texts[:7]
+    assert rows[7] == "\n".join(texts[7].split("\n")[::3])
+
+
 def test_fingerprints_in_reach_share_a_key_and_groups_match(docs):
     rng = np.random.default_rng(3)
     one = rng.integers(0, 2**64, 400, dtype=np.uint64)
