@@ -6,7 +6,7 @@ one before it kept.  All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.length_buckets import pack_by_length
@@ -16,37 +16,54 @@ from strata.llm.simhash_golay import group_near_duplicates
 from strata.sources.storage import write_once
 
 
+def set_aside(docs: DataFrame) -> list[Column]:
+    """The text, and all other columns in ``row``, where no operator overwrites them."""
+    return [F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), F.col("text")]
+
+
+def restored(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of ``docs`` as they were before :func:`set_aside`, but for ``changed``."""
+    kept = {c: F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns}
+    return [column.alias(c) for c, column in (kept | changed).items()]
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return judge_texts(docs, "text").where("kept").select(docs.columns)
+    """Documents that pass the quality rules; those without a text never do."""
+    judged = judge_texts(docs.select(*set_aside(docs)), "text")
+    return judged.where("kept").select(*restored(docs))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Texts without passages that an earlier document holds.
 
-    Documents of which nothing is left go; ``n_chars`` follows the text.
+    Documents of which nothing is left go; ``n_chars`` follows the text.  Texts that
+    were NULL or empty before stay as they are.
     """
-    cleaned = drop_shared_lines(docs, "doc_id", "text")
+    cleaned = drop_shared_lines(docs.select(*set_aside(docs), "doc_id"), "doc_id", "text")
     left = cleaned.where("removed_lines = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
-    length = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", length.cast("long")).select(docs.columns)
+    length = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    return left.select(*restored(docs, n_chars=length.cast("long")))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group.
 
     A document without an id stays if no other of its group has one; of several, one stays.
+    NULL and empty texts are one group.
     """
-    rows = write_once(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered_texts")
-    groups = group_near_duplicates(rows, "row_id", "text", shingle=3, distance=3)
+    numbered = docs.select(*set_aside(docs), F.monotonically_increasing_id().alias("row_id"))
+    rows = write_once(numbered, "numbered_texts")
+    texts = rows.select("row_id", "text")
+    groups = group_near_duplicates(texts, "row_id", "text", shingle=3, distance=3)
+    doc_id = F.col("row.doc_id").alias("doc_id")
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
     first = (
-        groups.join(rows.select("row_id", "doc_id"), "row_id")
+        groups.join(rows.select("row_id", doc_id), "row_id")
         .groupBy("component_id")
         .agg(F.min(rank).alias("first"))
         .select("first.row_id")
     )
-    return rows.join(first, "row_id", "left_semi").select(docs.columns)
+    return rows.join(first, "row_id", "left_semi").select(*restored(docs))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
