@@ -197,6 +197,40 @@ def test_ordinary_lines_that_texts_share_stay(spark):
     assert rows[7] == "\n".join(texts[7].split("\n")[::3])
 
 
+def test_removed_lines_are_those_of_all_repeated_runs(spark):
+    """Made-up texts from few lines and passages, against a comparison of all runs of all texts."""
+    rng = random.Random(23)
+    stock = [" ".join(f"k{i}x{j}" for j in range(rng.choice([1, 2, 4, 9, 14, 30]))) for i in range(60)]
+    passages = [rng.choices(stock, k=rng.randint(2, 14)) for _ in range(8)]
+    texts = []
+    for i in range(90):
+        lines = [f"own{i}a", *rng.choice(passages), *rng.choices(stock, k=rng.randint(0, 4)), *rng.choice(passages)]
+        texts.append(lines[rng.randint(0, 6) : rng.randint(8, 40)] or ["x"])
+    texts += [["la la la"] * 40, ["la la la"] * 7, texts[3], texts[4][:1]]
+
+    seen, left = set(), []
+    for lines in texts:
+        sizes, gone, ended = [len(x.split()) for x in lines], set(), {}
+        spans = [(i, j) for j in range(1, len(lines) + 1) for i in range(j)]
+        for i, j in spans:
+            ended.setdefault(tuple(lines[i:j]), j)
+        for i, j in spans:
+            run, words = tuple(lines[i:j]), sum(sizes[i:j])
+            if words >= (5 if j - i > 1 else 25) and (run in seen or ended[run] <= i):
+                gone.update(range(i, j))
+        if len(lines) == 1 and sizes[0] >= 5 and lines in texts[: len(left)]:
+            gone.add(0)
+        for _, group in itertools.groupby(sorted(gone), key=lambda i, c=itertools.count(): i - next(c)):
+            places = list(group)
+            if sum(sizes[i] for i in places) < 25 and len(places) < len(lines):
+                gone.difference_update(places)
+        left.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+        seen.update(ended)
+    df = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in drop_shared_lines(df, "doc_id", "text").collect()}
+    assert [rows[i] for i in range(len(texts))] == left
+
+
 def test_fingerprints_in_reach_share_a_key_and_groups_match(docs):
     rng = np.random.default_rng(3)
     one = rng.integers(0, 2**64, 400, dtype=np.uint64)
