@@ -20,6 +20,9 @@ from strata.llm.expressions import GAP, any_of, bind, pieces
 PLACE_BITS = 20  # low bits of a packed window that hold its place in the text
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SAMPLE_ROWS = 2_000
+TIMINGS = 3  # runs of each rule on the sample
+# Scripts written without spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
 
 
 def covered_words(
@@ -134,29 +137,47 @@ def text_statistics(df: DataFrame, text: str) -> DataFrame:
 
 
 def document_rules(text: str) -> dict[str, Column]:
-    """Rules that reject a text for what it looks like, over ``text`` and its statistics."""
+    """Rules that reject a text for what it looks like, over ``text`` and its statistics.
+
+    They hold for every script: where words are written without spaces between
+    them, two characters count as a word, and vowel signs count as letters.
+    """
     chars = F.greatest(F.col("word_chars"), F.lit(1))
-    words = F.greatest(F.col("n_words"), F.lit(1))
+    spaced = F.greatest(F.col("n_words"), F.lit(1))
+    unspaced = F.length(F.regexp_replace(text, f"[^{UNSPACED}]+", ""))
+    words = spaced + unspaced / 2
+
+    def lines(pattern: str) -> Column:
+        return F.regexp_count(F.col(text), F.lit(f"(?m){pattern}"))
+
+    filled = lines(r"^.*[^\x20\x09-\x0D].*$")
     return {
         "symbols": F.col("n_symbols") > 0.1 * words,
-        "word_length": ~(chars / words).between(2, 15),
-        "repeated_lines": 2 * F.col("n_dup_lines")
-        > F.regexp_count(F.col(text), F.lit(r"(?m)^.*[^\x20\x09-\x0D].*$")),
+        "short_words": chars < 2 * spaced,
+        "long_words": (chars > 15 * spaced) & (chars - unspaced > 15 * spaced),
+        "repeated_lines": 2 * F.col("n_dup_lines") > filled,
+        "bullets": (filled > 1) & (lines(r"^[ \t]*[-*•‣▪●·][ \t]") > 0.9 * filled),
+        "ellipses": (filled > 1) & (lines(r"(?:…|\.\.\.)[ \t\r]*$") > 0.3 * filled),
         "shouting": F.length(F.regexp_replace(text, r"\P{Lu}+", "")) > 0.4 * chars,
-        "exclamations": F.regexp_count(F.col(text), F.lit("!")) > 0.5 * words,
-        "few_letters": F.length(F.regexp_replace(text, r"\P{L}+", "")) < 0.5 * chars,
+        "exclamations": F.regexp_count(F.col(text), F.lit("[!！]")) > 0.5 * words,
+        "few_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")) < 0.5 * chars,
     }
 
 
 def cascade_order(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
-    """Rule names by measured rejections for each second of running time, best first."""
+    """Rule names by measured rejections for each second of running time, best first.
+
+    A rule's time is the shortest of ``TIMINGS`` runs, less that of a rule that does nothing.
+    """
 
     def run(rule: Column) -> tuple[float, int]:
-        start = time.perf_counter()
-        hits = sample.agg(F.count_if(F.coalesce(rule, F.lit(False)))).first()[0]
-        return time.perf_counter() - start, hits
+        seconds = []
+        for _ in range(TIMINGS):
+            start = time.perf_counter()
+            hits = sample.agg(F.count_if(F.coalesce(rule, F.lit(False)))).first()[0]
+            seconds.append(time.perf_counter() - start)
+        return min(seconds), hits
 
-    run(F.lit(False))
     idle, _ = run(F.lit(False))
     worth = {}
     for name, rule in rules.items():
@@ -177,11 +198,12 @@ def judge_texts(
     """
     rules = document_rules(text) if rules is None else dict(rules)
     judged = text_statistics(df.drop("base_failed", "kept"), text)
-    # Some thousand rows from the first files are enough to compare running times.
-    sample = text_statistics(df.select(text).limit(sample_rows), text).cache()
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    # Some thousand rows are enough to compare running times; only texts that get as far as the
+    # rules count.
+    sample = text_statistics(df.select(text).limit(sample_rows), text).where(~failed).cache()
     order = cascade_order(sample, rules)
     sample.unpersist()
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn(
         "kept", ~(F.col("base_failed") | any_of([rules[name] for name in order]))
     )

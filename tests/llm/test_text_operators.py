@@ -22,7 +22,7 @@ from strata.llm import byte_bpe, context_mixing, length_buckets, sharding, simha
 from strata.llm.context_mixing import score_texts
 from strata.llm.license_scan import TEMPLATES, scan_licenses
 from strata.llm.line_dedup import drop_shared_lines
-from strata.llm.quality_cascade import STATISTICS, judge_texts, text_statistics
+from strata.llm.quality_cascade import STATISTICS, cascade_order, judge_texts, text_statistics
 
 WORDS = "the of and stone river green walks under bright old Haus über été ¿qué? 日本 x'll 12 3.5".split()
 
@@ -111,6 +111,40 @@ def test_rules_reject_junk_and_keep_prose(spark):
     assert got == {0: True, 1: False, 2: False, 3: False, 4: False}
 
 
+def test_rules_keep_prose_in_every_script_and_reject_lists(spark):
+    """Sentences put together for the test from common words of each language."""
+    rng = random.Random(3)
+    stocks = {
+        "zh": "我们 今天 在 河边 散步 看见 一座 古老 的 石桥 孩子 非常 高兴 因为 天气 很好".split(),
+        "ja": "私たち は 今日 川 の そば を 歩いて 古い 石 橋 見ました とても 楽しかった です".split(),
+        "th": "วันนี้ เรา เดิน ริม แม่น้ำ และ เห็น สะพาน หิน เก่า เด็ก ดีใจ มาก เพราะ อากาศ ดี".split(),
+    }
+    texts = {
+        name: "\n".join("".join(rng.choices(words, k=25)) + "。" for _ in range(60))
+        for name, words in stocks.items()
+    }
+    hindi = "हम आज नदी के किनारे टहलने गए और एक पुराना पत्थर का पुल देखा बच्चे बहुत खुश थे".split()
+    texts["hi"] = " ".join(rng.choices(hindi, k=200)) + "।"
+    # Many different words, so that hardly any three of them stand together twice.
+    latin = [a + b for a in ("stone", "river", "green", "old") for b in ("", "s", "ly", "ness", "ish", "er", "est")]
+    points = [" ".join(rng.choices(latin, k=9)) for _ in range(30)]
+    texts |= {"points": "\n".join(f"- {x}" for x in points), "teasers": "\n".join(f"{x}..." for x in points)}
+    texts["plain"] = "\n".join(points)
+    texts["letters"] = " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=200))
+    texts["links"] = " ".join("".join(rng.choices("abcdefgh", k=40)) for _ in range(60))
+    df = spark.createDataFrame(list(texts.items()), "name string, text string")
+    rows = {r.name: r for r in judge_texts(df, "text").collect()}
+    assert not any(r.base_failed for r in rows.values())
+    assert {name for name, r in rows.items() if r.kept} == {"zh", "ja", "th", "hi", "plain"}
+
+
+def test_rules_that_reject_more_for_their_cost_go_first(spark):
+    sample = spark.range(20_000).select("id", F.repeat(F.lit("ab"), 500).alias("text")).cache()
+    slow = F.length(F.regexp_replace(F.concat("text", F.col("id").cast("string")), "(a|b)", "")) > 0
+    rules = {"never": F.col("id") < 0, "slow": slow, "fast": F.col("id") >= 0}
+    assert cascade_order(sample, rules) == ["fast", "slow", "never"]
+
+
 def test_phrases_are_found_word_for_word(docs):
     phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     for row in scan_licenses(docs, "text").collect():
