@@ -2,21 +2,28 @@
 
 Fixed phrases are located exactly.  Notices that were reworded, reordered or
 partly cut are found by a set-similarity join between text blocks and licence
-templates: a template is contained in a block if nearly all of its distinct
-words stand there.  Blocks are overlapping windows of words, wide enough that
-one holds the whole notice however it is wrapped, and lines that are longer.  Words are ordered by how many blocks hold them,
-rarest first, over the whole input.  If a block holds ``need`` of a template's
-``m`` words, the two must already share a word among the first
-``m - need + 1`` words of the template and the first ``b - need + 1`` of the
-block's ``b`` words, so only such pairs are joined.  Lengths and positions
-rule out most of them before the words are compared.  No pair above the
-threshold is lost.
+templates.  A block is any run of words a quarter longer than the template, so
+a short notice can't be put together from words that stand far apart.  It
+contains the template if nearly all distinct words of the template stand there,
+among them its version numbers and the words that tell it from its relatives,
+and if it isn't the notice of a more specific licence.
+
+Blocks are compared in groups: overlapping windows that hold every block of a
+width.  Words are ordered by how many windows hold them, rarest first, over the
+whole input.  If a window holds ``need`` of a template's ``m`` words, the two
+must already share a word among the first ``m - need + 1`` words of the template
+and the first ``b - need + 1`` of the window's ``b`` words, so only such pairs are
+joined.  Lengths and positions rule out most of them before the words are
+compared, and only then are the blocks in the window looked at one by one.  No
+pair above the threshold is lost.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +43,23 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
+# Conditions of Creative Commons licences, by their part of the licence's code.
+CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+# Public licences of the GNU project, by the first part of their identifier.
+GNU_LICENSES = {
+    "GPL": "GNU General Public License",
+    "LGPL": "GNU Lesser General Public License",
+    "AGPL": "GNU Affero General Public License",
+}
+
 # Notices that common licences ask for, by SPDX identifier or family.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -44,21 +68,13 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
-    ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    (
-        "GPL",
-        "This program is free software: you can redistribute it and/or modify it under the "
-        "terms of the GNU General Public License as published by the Free Software Foundation",
-    ),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3"),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose "
         "with or without fee is hereby granted",
     ),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT License"),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -67,9 +83,80 @@ TEMPLATES = (
         "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    *(
+        (f"CC-{code}-{version}", f"Licensed under {name} {version}{end}")
+        for code, conditions in CC_CONDITIONS.items()
+        for version, scope in (("3.0", "Unported"), ("4.0", "International"))
+        for name, end in (
+            (f"CC {code}", ""),
+            (f"a Creative Commons {conditions}", f" {scope} License"),
+            # Also written with a hyphen in every condition, as in Share-Alike.
+            (f"a Creative Commons {re.sub('(?<=[a-z])(?=[A-Z])', '-', conditions)}", f" {scope} License"),
+        )
+    ),
+    *(
+        (
+            family,
+            f"free software: you can redistribute it and/or modify it under the terms of the {name} "
+            "as published by the Free Software Foundation",
+        )
+        for family, name in GNU_LICENSES.items()
+    ),
+    *(
+        (f"{family}-{version}.0", f"Licensed under the {name}, version {version}")
+        for family, name in GNU_LICENSES.items()
+        for version in ("2", "3")
+        if (family, version) not in (("LGPL", "2"), ("AGPL", "2"))
+    ),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2"),
 )
 
 
+@dataclass(frozen=True)
+class Template:
+    """What a block of ``width`` words must hold to count as the notice of ``label``.
+
+    That is ``need`` of the distinct ``words``, all ``required`` ones among them,
+    and no whole set of ``barred`` words.
+    """
+
+    label: str
+    words: frozenset[str]
+    width: int
+    need: int
+    required: frozenset[str]
+    barred: tuple[frozenset[str], ...]
+
+    @property
+    def span(self) -> int:
+        """Half the length of the windows that hold every block of this width."""
+        return max(16, 1 << (self.width - 1).bit_length())
+
+
+def prepared(notices: Sequence[tuple[str, Sequence[str]]], threshold: float) -> list[Template]:
+    """Templates from the words of their notices.
+
+    Where another licence's notice would hold enough words of this one, the words
+    missing from it are required; if none are missing it is the more specific one,
+    and its further words are barred.
+    """
+    out = []
+    for label, sequence in notices:
+        words = frozenset(sequence)
+        need = max(1, math.ceil(threshold * len(words) - 1e-9))
+        required = {w for w in words if w.isdigit()}
+        barred = set()
+        for other, theirs in notices:
+            if other == label or len(words.intersection(theirs)) < need:
+                continue
+            required |= words.difference(theirs)
+            if words < set(theirs):
+                barred.add(frozenset(theirs) - words)
+        width = len(sequence) + max(1, len(sequence) // 4)
+        out.append(Template(label, words, width, need, frozenset(required), tuple(barred)))
+    return out
+
+
 def lower_words(text: Column) -> Column:
     """Words of ``text`` with A-Z in lower case; other letters stay as they are."""
     return pieces(F.translate(text, UPPER, LOWER), NO_WORD)
@@ -109,78 +196,89 @@ def contained_templates(
         "label", lower_words(F.col("notice")).alias("words")
     )
     # The templates' words are few: they come from the parameter, not from the data.
-    known = [
-        # A notice may have a quarter more words than its template.
-        (r["label"], set(r["words"]), max(16, 1 << (len(r["words"]) * 5 // 4).bit_length()))
-        for r in notices.collect()
-        if r["words"]
-    ]
-
+    known = prepared([(r["label"], r["words"]) for r in notices.collect() if r["words"]], threshold)
     if not known:
-        return df.select(text_key(text).alias("text_key"), F.lit("").alias("label"), F.lit(0.0).alias("containment")).limit(0)
-
-    def need(words: set[str]) -> int:
-        return max(1, math.ceil(threshold * len(words) - 1e-9))
+        nothing = (F.lit("").alias("label"), F.lit(0.0).alias("containment"))
+        return df.select(text_key(text).alias("text_key"), *nothing).limit(0)
 
-    vocabulary = sorted(set().union(*(words for _, words, _ in known)))
-    least = {span: min(need(w) for _, w, s in known if s == span) for _, _, span in known}
+    vocabulary = sorted(frozenset().union(*(t.words for t in known)))
+    least = {span: min(t.need for t in known if t.span == span) for span in {t.span for t in known}}
 
-    def blocks_of(words: Column, lines: Column, span: int) -> Column:
-        """Windows of ``2 * span`` words at every ``span``-th word, and lines of over ``span`` words."""
+    def windows_of(words: Column, span: int) -> Column:
+        """Windows of ``2 * span`` words at every ``span``-th word that may hold a template."""
         # A word outside all templates of this width can't count towards any overlap.
-        own = sorted(set().union(*(w for _, w, s in known if s == span)))
+        own = sorted(frozenset().union(*(t.words for t in known if t.span == span)))
 
-        def block(part: Column) -> Column:
+        def window(i: Column) -> Column:
+            part = F.slice(words, i, 2 * span)
             return F.struct(
                 F.lit(span).alias("span"),
                 F.lit(least[span]).alias("least"),
                 F.array_intersect(part, F.array(*[F.lit(w) for w in own])).alias("words"),
+                part.alias("sequence"),
             )
 
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(span))
-        windows = F.transform(starts, lambda i: block(F.slice(words, i, 2 * span)))
-        long = F.transform(F.filter(lines, lambda x: F.size(x) > span), block)
-        return F.filter(F.concat(windows, long), lambda x: F.size(x["words"]) >= x["least"])
-
-    def all_blocks(lines: Column) -> Column:
-        return bind(F.flatten(lines), lambda w: F.concat(*[blocks_of(w, lines, s) for s in least]))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - span, F.lit(1)), F.lit(span))
+        return F.filter(F.transform(starts, window), lambda x: F.size(x["words"]) >= x["least"])
 
     # lower() is faster than translate() and, the Kelvin sign apart, gives the same words in
     # ASCII letters.
     lowered = F.lower(F.replace("content", F.lit("\u212a"), F.lit("\xe9")))
-    lines = F.transform(F.split(lowered, "\n"), lambda x: pieces(x, NO_WORD))
-    blocks = df.select(F.coalesce(F.col(text), F.lit("")).alias("content")).select(
-        text_key("content").alias("text_key"),
-        F.inline(bind(lines, all_blocks)),
+    every = bind(pieces(lowered, NO_WORD), lambda w: F.concat(*[windows_of(w, s) for s in least]))
+    windows = df.select(F.coalesce(F.col(text), F.lit("")).alias("content")).select(
+        text_key("content").alias("text_key"), F.inline(every)
     )
-    blocks = write_once(blocks, "license_blocks")
-    frequency = {
-        r["word"]: r["count"]
-        for r in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()
-    }
+    windows = write_once(windows, "license_windows")
+    counts = windows.select(F.explode("words").alias("word")).groupBy("word").count()
+    frequency = {r["word"]: r["count"] for r in counts.collect()}
     order = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
     place = {w: i for i, w in enumerate(order)}
-    prefixes = [
-        (label, sorted(words, key=place.get), i, word, need(words), span)
-        for label, words, span in known
-        for i, word in enumerate(sorted(words, key=place.get)[: len(words) - need(words) + 1])
-    ]
+    prefixes = []
+    for t in known:
+        words = sorted(t.words, key=place.get)
+        rest = (words, t.need, t.width, sorted(t.required), [sorted(b) for b in t.barred], t.span)
+        prefixes += [(t.label, i, w, *rest) for i, w in enumerate(words[: len(words) - t.need + 1])]
     wanted = spark.createDataFrame(
-        prefixes, "label string, template array<string>, i int, word string, need int, span int"
+        prefixes,
+        "label string, i int, word string, template array<string>, need int, width int, "
+        "required array<string>, barred array<array<string>>, span int",
+    )
+    ordered = windows.withColumn(
+        "words", F.array_intersect(F.array(*[F.lit(w) for w in order]), "words")
     )
-    ordered = blocks.withColumn("words", F.array_intersect(F.array(*[F.lit(w) for w in order]), "words"))
+    prefix = F.slice("words", F.lit(1), F.size("words") - F.col("least") + 1)
     heads = ordered.select(
-        "text_key", "span", "words", F.posexplode(F.slice("words", F.lit(1), F.size("words") - F.col("least") + 1))
-    ).withColumnsRenamed({"pos": "j", "col": "word"})
+        "text_key", "span", "words", "sequence", F.posexplode(prefix).alias("j", "word")
+    )
     size, rest = F.size("words"), F.least(F.size("template") - F.col("i"), F.size("words") - F.col("j"))
-    overlap = F.size(F.array_intersect("words", "template"))
-    return (
+    shared = F.array_intersect("words", "template")
+    pairs = (
         heads.join(F.broadcast(wanted), ["span", "word"])
         .where((size >= F.col("need")) & (rest >= F.col("need")))
-        .withColumn("overlap", overlap)
-        .where(F.col("overlap") >= F.col("need"))
-        .select("text_key", "label", (F.col("overlap") / F.size("template")).alias("containment"))
+        # A pair that shares several words of its prefixes is compared at the first.
+        .where((F.size(shared) >= F.col("need")) & (F.get(shared, F.lit(0)) == F.col("word")))
+    )
+    overlap = pairs.select("text_key", "label", "template", "need", largest_overlap().alias("overlap"))
+    return overlap.where(F.col("overlap") >= F.col("need")).select(
+        "text_key", "label", (F.col("overlap") / F.size("template")).alias("containment")
+    )
+
+
+def largest_overlap() -> Column:
+    """Most words of ``template`` in one block of ``sequence`` that may be its notice, or 0."""
+
+    def holds(block: Column, words: Column) -> Column:
+        return F.size(F.array_except(words, block)) == 0
+
+    def overlap(block: Column) -> Column:
+        own = holds(block, F.col("required")) & ~F.exists("barred", lambda b: holds(block, b))
+        return F.when(own, F.size(F.array_intersect(block, F.col("template")))).otherwise(0)
+
+    last = F.greatest(F.size("sequence") - F.col("width") + 1, F.lit(1))
+    blocks = F.transform(
+        F.sequence(F.lit(1), last), lambda i: F.slice("sequence", i, F.col("width"))
     )
+    return F.array_max(F.transform(blocks, overlap))
 
 
 def text_key(text: str) -> Column:

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from strata.llm import byte_bpe, context_mixing, length_buckets, sharding, simhash_golay, token_cache
 from strata.llm.context_mixing import score_texts
-from strata.llm.license_scan import TEMPLATES, scan_licenses
+from strata.llm.license_scan import TEMPLATES, prepared, scan_licenses
 from strata.llm.line_dedup import drop_shared_lines
 from strata.llm.quality_cascade import STATISTICS, cascade_order, judge_texts, text_statistics
 
@@ -177,6 +177,60 @@ def test_notices_are_found_however_they_are_wrapped(spark):
     assert {"MIT", "BSD", "ISC", "MPL-2.0"} <= {r.label for r in rows}
 
 
+def test_licences_are_told_from_their_relatives(spark):
+    """Sentences made up for the test."""
+    creative = "This work is licensed under a Creative Commons Attribution{} International License."
+    cases = {
+        "Researchers at MIT released the survey data under a commercial license": "",
+        creative.format(" 4.0"): "CC-BY-4.0",
+        creative.format("-ShareAlike 4.0"): "CC-BY-SA-4.0",
+        creative.format("-NonCommercial-NoDerivatives 4.0"): "CC-BY-NC-ND-4.0",
+        creative.format("-Non-Commercial 4.0"): "CC-BY-NC-4.0",
+        creative.format(" 5.0"): "",
+        "Text licensed under CC BY 4.0, photos licensed under CC BY-NC 4.0": "CC-BY-4.0,CC-BY-NC-4.0,cc-by",
+        "It is licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0,gpl",
+        "It is licensed under the GNU General Public License, version 2": "GPL-2.0,gpl",
+    }
+    rows = scan_licenses(spark.createDataFrame([(t,) for t in cases], "text string"), "text")
+    assert {r.text: r.labels for r in rows.collect()} == cases
+
+
+def test_every_block_is_compared_with_every_template(spark):
+    """Notices with words dropped, swapped and put in between, against plain loops."""
+    rng = random.Random(5)
+    texts = []
+    for _ in range(6):
+        for _, notice in TEMPLATES:
+            words = notice.split()
+            for _ in range(rng.randint(0, 3)):
+                i = rng.randrange(len(words))
+                words[i : i + 1] = rng.choice([[], [words[i], "stone"], [rng.choice(words)]])
+            before, after = (rng.choices(WORDS, k=rng.randint(0, 50)) for _ in range(2))
+            texts.append(" ".join(before + words + after))
+    cut = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    templates = prepared([(label, cut.findall(x.lower())) for label, x in TEMPLATES], 0.9)
+
+    def expected(text: str) -> dict[str, float]:
+        words, best = cut.findall(text.lower()), {}
+        for t in templates:
+            for i in range(max(1, len(words) - t.width + 1)):
+                block = set(words[i : i + t.width])
+                if t.required <= block and not any(b <= block for b in t.barred):
+                    if len(t.words & block) >= t.need:
+                        share = len(t.words & block) / len(t.words)
+                        best[t.label] = max(best.get(t.label, 0), share)
+        return best
+
+    rows = scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string"), "text", {"no such phrase": "x"})
+    found = 0
+    for row in rows.collect():
+        best = expected(row.text)
+        assert row.labels == ",".join(sorted(best))
+        assert row.score == pytest.approx(max(best.values(), default=0))
+        found += bool(best)
+    assert len(texts) / 4 < found < len(texts)
+
+
 def test_shared_passages_stay_in_their_first_document_only(docs):
     rows = {r.doc_id: r for r in drop_shared_lines(docs, "doc_id", "text").collect()}
     texts = made_texts()
