@@ -4,7 +4,7 @@ The warehouse lives in a :class:`strata.sources.storage.TableStore`:
 ``bronze/<table>`` and ``silver/<table>`` are stored tables, each replaced
 atomically by a load; gold is published as catalog views recomputed from the
 newest silver rows on every read; check results are stored under
-``checks/<check>``; every load appends to the load log.
+``checks``; every load appends to the load log.
 
 Each load reports one row per table (layer, table, status, rows, rejected
 rows, seconds).  A failing table is logged as ``failed`` with its error
@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from strata.plans.clock import DEFAULT_AS_OF, AsOf
 from strata.plans.gold_views import GOLD_VIEWS
 from strata.plans.model import RAW_TABLES, SILVER_BUILDERS, SalesWarehouse
 from strata.plans.reports import order_month, report_sales_monthly, restated_months
+from strata.plans.shared_scan import SILVER_RULES, count_of, findings, rows_of
 from strata.sources.csv import read_csv, reject_reason, split_rejects
 from strata.sources.storage import TableStore, shared_root
 from strata.sources.tables import read_parquet_table, schema_of
@@ -333,32 +335,6 @@ def publish_gold(wh: StoredWarehouse) -> DataFrame:
 
 CheckFn = Callable[[SalesWarehouse], DataFrame]
 
-# (name, kind, check) of the clean-layer checks; ``values`` checks list values for review.
-SILVER_CHECKS: list[tuple[str, str, CheckFn]] = [
-    ("dq_customer_id", "violation", lambda m: quality.dq_customer_id(m.silver_customers)),
-    ("dq_customer_key_spaces", "violation",
-     lambda m: quality.dq_customer_key_spaces(m.silver_customers)),
-    ("dq_marital_values", "values", lambda m: quality.dq_marital_values(m.silver_customers)),
-    ("dq_product_id", "violation", lambda m: quality.dq_product_id(m.silver_products)),
-    ("dq_product_name_spaces", "violation",
-     lambda m: quality.dq_product_name_spaces(m.silver_products)),
-    ("dq_product_cost", "violation", lambda m: quality.dq_product_cost(m.silver_products)),
-    ("dq_product_line_values", "values",
-     lambda m: quality.dq_product_line_values(m.silver_products)),
-    ("dq_product_date_order", "violation",
-     lambda m: quality.dq_product_date_order(m.silver_products)),
-    ("dq_raw_due_date", "violation", lambda m: quality.dq_raw_due_date(m.raw("crm_sales_details"))),
-    ("dq_sales_date_order", "violation", lambda m: quality.dq_sales_date_order(m.silver_sales)),
-    ("dq_sales_consistency", "violation", lambda m: quality.dq_sales_consistency(m.silver_sales)),
-    ("dq_birthdate_range", "violation",
-     lambda m: quality.dq_birthdate_range(m.silver_demographics, m.as_of)),
-    ("dq_gender_values", "values", lambda m: quality.dq_gender_values(m.silver_demographics)),
-    ("dq_country_values", "values", lambda m: quality.dq_country_values(m.silver_locations)),
-    ("dq_category_spaces", "violation", lambda m: quality.dq_category_spaces(m.silver_categories)),
-    ("dq_maintenance_values", "values",
-     lambda m: quality.dq_maintenance_values(m.silver_categories)),
-]
-
 # (name, check) of the star-schema checks.
 GOLD_CHECKS: list[tuple[str, CheckFn]] = [
     ("dq_dim_customer_key", lambda m: quality.dq_dim_customer_key(m.dim_customers)),
@@ -369,13 +345,25 @@ GOLD_CHECKS: list[tuple[str, CheckFn]] = [
 
 
 def quality_checks_silver(wh: StoredWarehouse) -> DataFrame:
-    """Run the sixteen clean-layer checks, store each one's rows, report counts."""
-    model = wh.model()
-    rows = []
-    for name, kind, check in SILVER_CHECKS:
-        _, n = wh.store.replace(f"checks/{name}", check(model))
-        rows.append((name, kind, n))
-    return wh.spark.createDataFrame(rows, "check_name STRING, kind STRING, returned_rows BIGINT")
+    """Run the sixteen clean-layer checks, store what they find, report counts.
+
+    Each table is read once for all of its checks.  :func:`silver_check_rows`
+    returns the stored rows of a check.
+    """
+    for source in dict.fromkeys(rule.source for rule in SILVER_RULES):
+        layer, name = source.split("/")
+        table = wh.silver(name) if layer == "silver" else wh.bronze(name)
+        rules = [rule for rule in SILVER_RULES if rule.source == source]
+        found = findings(table, rules, wh.as_of)
+        wh.store.replace(f"checks/{source}", found, partition_by=["check_name"])
+    counts = [count_of(wh.store.read(f"checks/{r.source}"), r) for r in SILVER_RULES]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def silver_check_rows(wh: StoredWarehouse, check: str) -> DataFrame:
+    """The rows that a clean-layer check returned when it last ran."""
+    rule = next(rule for rule in SILVER_RULES if rule.name == check)
+    return rows_of(wh.store.read(f"checks/{rule.source}"), rule)
 
 
 def quality_checks_gold(wh: StoredWarehouse) -> DataFrame:

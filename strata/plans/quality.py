@@ -9,7 +9,7 @@ checks.  All of them are built from the shared rules in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import has_outer_spaces, match_key
@@ -67,10 +67,14 @@ def dq_product_name_spaces(products: DataFrame) -> DataFrame:
     return violations(products, has_outer_spaces("prd_nm")).select("prd_nm")
 
 
+def bad_cost() -> Column:
+    c = F.col("prd_cost")
+    return (c < 0) | c.isNull()
+
+
 def dq_product_cost(products: DataFrame) -> DataFrame:
     """Negative or missing costs; zero passes."""
-    c = F.col("prd_cost")
-    return violations(products, (c < 0) | c.isNull()).select("prd_cost")
+    return violations(products, bad_cost()).select("prd_cost")
 
 
 def dq_product_line_values(products: DataFrame) -> DataFrame:
@@ -78,9 +82,13 @@ def dq_product_line_values(products: DataFrame) -> DataFrame:
     return distinct_values(products, "prd_line")
 
 
+def ends_before_start() -> Column:
+    return F.col("prd_end_dt") < F.col("prd_start_dt")
+
+
 def dq_product_date_order(products: DataFrame) -> DataFrame:
     """Versions that end before they start."""
-    return violations(products, F.col("prd_end_dt") < F.col("prd_start_dt"))
+    return violations(products, ends_before_start())
 
 
 def dq_open_versions(products: DataFrame) -> DataFrame:
@@ -105,28 +113,39 @@ def dq_product_category_orphans(products: DataFrame, categories: DataFrame) -> D
 # ---- sales ------------------------------------------------------------------
 
 
-def dq_raw_due_date(raw_sales: DataFrame) -> DataFrame:
-    """Raw due dates that are not plausible ``yyyymmdd`` values (0 shown as NULL)."""
+def implausible_due_date() -> Column:
     d = F.col("sls_due_dt")
-    bad = (
+    return (
         (d <= 0)
         | (F.length(d.cast("string")) != 8)
         | (d > RAW_DATE_MAX)
         | (d < RAW_DATE_MIN)
     )
-    return violations(raw_sales, bad).select(F.nullif(d, F.lit(0)).alias("sls_due_dt"))
+
+
+def shown_due_date() -> Column:
+    """The raw due date, 0 as NULL."""
+    return F.nullif(F.col("sls_due_dt"), F.lit(0)).alias("sls_due_dt")
+
+
+def dq_raw_due_date(raw_sales: DataFrame) -> DataFrame:
+    """Raw due dates that are not plausible ``yyyymmdd`` values (0 shown as NULL)."""
+    return violations(raw_sales, implausible_due_date()).select(shown_due_date())
+
+
+def ordered_too_late() -> Column:
+    o = F.col("sls_order_dt")
+    return (o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt"))
 
 
 def dq_sales_date_order(sales: DataFrame) -> DataFrame:
     """Lines ordered after their ship or due date."""
-    o = F.col("sls_order_dt")
-    return violations(sales, (o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt")))
+    return violations(sales, ordered_too_late())
 
 
-def dq_sales_consistency(sales: DataFrame) -> DataFrame:
-    """Distinct inconsistent (amount, quantity, price) triples, numbered in sorted order."""
+def inconsistent_amounts() -> Column:
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    bad = (
+    return (
         (s != q * p)
         | s.isNull()
         | q.isNull()
@@ -135,18 +154,26 @@ def dq_sales_consistency(sales: DataFrame) -> DataFrame:
         | (q <= 0)
         | (p <= 0)
     )
-    triples = violations(sales, bad).select("sls_sales", "sls_quantity", "sls_price").distinct()
+
+
+def dq_sales_consistency(sales: DataFrame) -> DataFrame:
+    """Distinct inconsistent (amount, quantity, price) triples, numbered in sorted order."""
+    bad = violations(sales, inconsistent_amounts())
+    triples = bad.select("sls_sales", "sls_quantity", "sls_price").distinct()
     return with_position(triples, ["sls_sales", "sls_quantity", "sls_price"])
 
 
 # ---- ERP tables -------------------------------------------------------------
 
 
+def implausible_birthdate(as_of: AsOf) -> Column:
+    b = F.col("bdate")
+    return (b < F.to_date(F.lit(OLDEST_BIRTHDATE))) | (b > as_of_timestamp(as_of))
+
+
 def dq_birthdate_range(demographics: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Distinct birth dates before the oldest plausible one or in the future."""
-    b = F.col("bdate")
-    bad = (b < F.to_date(F.lit(OLDEST_BIRTHDATE))) | (b > as_of_timestamp(as_of))
-    return violations(demographics, bad).select("bdate").distinct()
+    return violations(demographics, implausible_birthdate(as_of)).select("bdate").distinct()
 
 
 def dq_gender_values(demographics: DataFrame) -> DataFrame:
@@ -159,12 +186,13 @@ def dq_country_values(locations: DataFrame) -> DataFrame:
     return with_position(distinct_values(locations, "cntry"), ["cntry"])
 
 
+def category_with_spaces() -> Column:
+    return has_outer_spaces("cat") | has_outer_spaces("sub_cat") | has_outer_spaces("maintenance")
+
+
 def dq_category_spaces(categories: DataFrame) -> DataFrame:
     """Category rows whose category, subcategory or maintenance has a leading space."""
-    bad = (
-        has_outer_spaces("cat") | has_outer_spaces("sub_cat") | has_outer_spaces("maintenance")
-    )
-    return violations(categories, bad)
+    return violations(categories, category_with_spaces())
 
 
 def dq_maintenance_values(categories: DataFrame) -> DataFrame:
