@@ -207,19 +207,25 @@ def contained_templates(
     def windows_of(words: Column, span: int) -> Column:
         """Windows of ``2 * span`` words at every ``span``-th word that may hold a template."""
         # A word outside all templates of this width can't count towards any overlap.
-        own = sorted(frozenset().union(*(t.words for t in known if t.span == span)))
+        own = F.array(
+            *[F.lit(w) for w in sorted(frozenset().union(*(t.words for t in known if t.span == span)))]
+        )
+
+        def part(i: Column) -> Column:
+            return F.slice(words, i, 2 * span)
 
         def window(i: Column) -> Column:
-            part = F.slice(words, i, 2 * span)
             return F.struct(
                 F.lit(span).alias("span"),
                 F.lit(least[span]).alias("least"),
-                F.array_intersect(part, F.array(*[F.lit(w) for w in own])).alias("words"),
-                part.alias("sequence"),
+                F.array_intersect(part(i), own).alias("words"),
+                part(i).alias("sequence"),
             )
 
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - span, F.lit(1)), F.lit(span))
-        return F.filter(F.transform(starts, window), lambda x: F.size(x["words"]) >= x["least"])
+        # Chosen before they are built: all windows of a long text would take much memory.
+        chosen = F.filter(starts, lambda i: F.size(F.array_intersect(part(i), own)) >= least[span])
+        return F.transform(chosen, window)
 
     # lower() is faster than translate() and, the Kelvin sign apart, gives the same words in
     # ASCII letters.
