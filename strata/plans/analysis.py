@@ -115,17 +115,34 @@ def product_pairs(sales: DataFrame) -> DataFrame:
 def _number_months(sales: DataFrame, register: DataFrame) -> DataFrame:
     """Sales lines with the month in which their order number was issued (NULL if unknown).
 
-    The register has one row per month, so it fits into one array.
+    A month's numbers run up to the first number of the next one.  These ranges are
+    cut at multiples of the average range, so a line is joined on the piece of the
+    number line where it lies and compared with the few ranges there.
     """
     digits = F.regexp_extract(F.upper(F.trim("sls_ord_num")), r"^OD([0-9]{1,18})\z", 1)
-    number = F.nullif(digits, F.lit("")).cast("bigint")
-    issued = register.agg(F.collect_set(F.struct("ser_first_num", "ser_month"))).scalar()
-    last = F.array_max(F.filter("issued", lambda row: row["ser_first_num"] <= F.col("number")))
+    firsts = register.groupBy(F.col("ser_first_num").cast("bigint").alias("first_num")).agg(
+        F.trunc(F.max("ser_month"), "month").alias("number_month")
+    )
+    width = firsts.selectExpr(
+        "greatest(1, CAST(max(first_num) / count(1) - min(first_num) / count(1) AS BIGINT))"
+    ).scalar()
+    highest = firsts.agg(F.max("first_num")).scalar()
+    # The last range has no end: numbers above its start are looked up where it starts.
+    end_num = F.expr("lead(first_num) OVER (ORDER BY first_num)")
+    pieces = "explode(sequence(first_num DIV width, coalesce(end_num - 1, first_num) DIV width))"
+    ranges = (
+        firsts.where("first_num IS NOT NULL")
+        .select("number_month", "first_num", end_num.alias("end_num"))
+        .withColumn("width", width)
+        .withColumn("piece", F.expr(pieces))
+        .drop("width")
+    )
+    inside = "number >= first_num AND (end_num IS NULL OR number < end_num)"
     return (
-        sales        .withColumn("number", number)
-        .withColumn("issued", issued)
-        .withColumn("number_month", F.trunc(last["ser_month"], "month"))
-        .drop("number", "issued")
+        sales.withColumn("number", F.nullif(digits, F.lit("")).cast("bigint"))
+        .withColumn("number_piece", F.call_function("div", F.least("number", highest), width))
+        .join(ranges, F.expr(f"number_piece = piece AND {inside}"), "left")
+        .drop("number", "number_piece", "piece", "first_num", "end_num")
     )
 
 

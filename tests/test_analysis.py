@@ -6,6 +6,7 @@ import pytest
 
 from strata.jobs import analysis
 from strata.plans import analysis_sql
+from strata.plans.analysis import dq_late_sales_lines
 from tests.oracle import assert_same
 
 NAMES = [
@@ -23,3 +24,23 @@ NAMES = [
 def test_matches_reference_sql(spark, sf001, odd_dir, name):
     for folder in (odd_dir, sf001):
         assert_same(getattr(analysis, name)(spark, folder), folder, getattr(analysis_sql, name.upper()))
+
+
+def test_order_numbers_meet_only_nearby_months_of_a_long_register(spark):
+    """Numbers are joined on their place in the register, whatever its length and gaps."""
+    register = spark.sql(
+        "SELECT CAST(id * id AS INT) AS ser_first_num, "
+        "add_months(DATE'1000-01-01', CAST(id AS INT)) AS ser_month FROM range(3, 2000) "
+        "UNION ALL SELECT 16, DATE'1000-02-01'"
+    )
+    sales = spark.sql(
+        "SELECT concat(' od', n) AS sls_ord_num, 'P' AS sls_prd_key, DATE'1000-01-31' AS sls_order_dt "
+        "FROM VALUES ('8'), ('9'), ('24'), ('25'), ('1000000'), ('999999999999999999'), ('x') AS t(n)"
+    )
+    late = dq_late_sales_lines(sales, register)
+    found = {r["sls_ord_num"]: r["months_late"] for r in late.collect()}
+    assert found == {
+        " od9": 3, " od24": 4, " od25": 5, " od1000000": 1000, " od999999999999999999": 1999
+    }
+    plan = late._jdf.queryExecution().executedPlan().toString()
+    assert ("HashJoin" in plan or "SortMergeJoin" in plan) and "NestedLoopJoin" not in plan
