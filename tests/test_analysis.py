@@ -6,7 +6,7 @@ import pytest
 
 from strata.jobs import analysis
 from strata.plans import analysis_sql
-from strata.plans.analysis import dq_late_sales_lines
+from strata.plans.analysis import dq_late_sales_lines, late_sales_share_monthly
 from tests.oracle import assert_same
 
 NAMES = [
@@ -44,3 +44,12 @@ def test_order_numbers_meet_only_nearby_months_of_a_long_register(spark):
     }
     plan = late._jdf.queryExecution().executedPlan().toString()
     assert ("HashJoin" in plan or "SortMergeJoin" in plan) and "NestedLoopJoin" not in plan
+
+
+def test_share_of_late_lines_with_an_empty_register(spark):
+    """Without a register no line has a number month, and every line is still counted."""
+    register = spark.createDataFrame([], "ser_first_num INT, ser_month DATE")
+    sales = spark.sql("SELECT 'OD7' AS sls_ord_num, DATE'2020-01-01' AS sls_order_dt FROM range(4)")
+    share = late_sales_share_monthly(sales, register)
+    assert [tuple(r) for r in share.collect()] == [(None, 0, 4, 0.0)]
+    assert "array_max" not in share._jdf.queryExecution().optimizedPlan().toString()
