@@ -29,6 +29,12 @@ def test_store_keeps_previous_version_until_commit(spark, scratch):
     assert store.read("t").count() == 10 and store.version("t") == 2
 
 
+def test_stored_tables_are_written_in_the_compact_form(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.replace("t", spark.range(3))
+    assert all(f.endswith(".zstd.parquet") for f in store.read("t").inputFiles())
+
+
 def test_leftover_of_a_stopped_run_is_not_read(spark, scratch):
     store = TableStore(spark, scratch)
     store.replace("t", spark.range(3))
