@@ -1,5 +1,6 @@
-"""The sales lines without a customer or a product."""
+"""The sales lines without a customer or a product, and the forecast's history."""
 
+from strata.jobs.warehouse import sales_forecast_monthly
 from strata.plans.gold import unmatched_sales
 
 
@@ -38,3 +39,9 @@ def test_only_lines_with_a_lost_key_meet_the_dimensions(spark):
     rows = sorted(r.order_number for r in found.collect())
     assert rows == ["B"] * 4 + ["C"] * 3 + ["D"] * 3 + ["E"] * 2
     assert "Filter (is_lost_product" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_forecast_reads_a_written_history(spark, sf0001):
+    """The sales lines are joined and summed once, not for every use of the history."""
+    plan = sales_forecast_monthly(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "total_sales" in plan and "sls_" not in plan
