@@ -98,6 +98,17 @@ def test_impossible_date_fails_or_becomes_null(spark):
         df.select(int_to_date("d")).collect()
 
 
+def test_every_day_of_the_calendar_is_read_without_parsing_text(spark):
+    """Reading dates as text took most of the time of cleaning sales lines."""
+    df = spark.range(18991301, 19050101).union(spark.range(20230000, 20250000))
+    days = df.select(F.col("id").cast("int").alias("d")).select("d", int_to_date("d", "null").alias("day"))
+    found = {r.d: r.day for r in days.where("day IS NOT NULL").collect()}
+    spans = ((dt.date(1900, 1, 1), dt.date(1905, 1, 1)), (dt.date(2023, 1, 1), dt.date(2025, 1, 1)))
+    every = [a + dt.timedelta(n) for a, b in spans for n in range((b - a).days)]
+    assert found == {int(day.strftime("%Y%m%d")): day for day in every}
+    assert "gettimestamp" not in days._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_price_rules(spark):
     rows = [(20, 2, None), (20, 2, 0), (14, 2, -7), (20, 0, -10), (None, 2, None), (30, 3, 10)]
     df = spark.createDataFrame(rows, "s INT, q INT, p INT")
